@@ -15,7 +15,7 @@ from tapline.functions.columns import normalize_brand, recode_vote
 from tapline.operators import votes as V
 from tapline.operators.lookups import broadcast_if_small, require_unique_keys, resolve_names
 from tapline.plans import inputs
-from tapline.sources.csv import write_csv
+from tapline.sources.csv import read_csv, write_csv
 from tapline.sources.store import fresh_folder
 
 
@@ -32,6 +32,16 @@ def merge_site_votes(spark: SparkSession, data_dir: str, csv_folder: str | None
     return merged
 
 
+def votes_csv_round_trip(spark: SparkSession, data_dir: str, csv_folder: str | None = None) -> DataFrame:
+    """Write the merged votes as headered CSV to a new folder and read them
+    back with every column pinned to its merged type (the batch number as
+    text), so keys, nulls and free text come back unchanged."""
+    merged = inputs.merged_votes(spark, data_dir)
+    target = csv_folder or fresh_folder(spark, data_dir, "votes_csv")
+    write_csv(merged, target)
+    return read_csv(spark, target, merged.schema)
+
+
 def clean_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed, de-aliased, recoded votes with brand indicators, every row kept."""
     return inputs.clean_votes(spark, data_dir)

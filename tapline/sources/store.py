@@ -19,6 +19,10 @@ from pyspark.errors import AnalysisException
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
+# Layout version of stored results; bumped whenever a stored table or model
+# changes meaning, so a newer library never reuses an older result.
+STORE_VERSION = "v1"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -55,7 +59,7 @@ def data_key(data_dir: str) -> str:
 def job_folder(spark: SparkSession, data_dir: str, *parts: str, root: str | None = None) -> str:
     """Stable location for a result derived from ``data_dir``."""
     base = (root or shared_folder(spark)).rstrip("/")
-    return "/".join([base, "tapline", data_key(data_dir), *parts])
+    return "/".join([base, "tapline", STORE_VERSION, data_key(data_dir), *parts])
 
 
 def fresh_folder(spark: SparkSession, data_dir: str, *parts: str, root: str | None = None) -> str:

@@ -14,9 +14,11 @@ driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
@@ -35,6 +37,11 @@ from tapline.operators.features import NullAwareScaler, SentinelFiller
 from tapline.operators.sampling import oversample
 
 
+# Memory for a forest's split statistics in one pass over the rows. Nodes are
+# grown in groups that fit this budget, so a larger budget means fewer passes.
+FOREST_MEMORY_MB = 1024
+
+
 class _HasRebalance(Params):
     keyCol = Param(Params._dummy(), "keyCol", "row key that seeds the oversampling draws", TypeConverters.toString)
     minorityClass = Param(Params._dummy(), "minorityClass", "label value to oversample", TypeConverters.toInt)
@@ -100,12 +107,15 @@ class BalancedForest(Estimator, HasFeaturesCol, HasLabelCol, HasSeed, _HasRebala
     numTrees = Param(Params._dummy(), "numTrees", "number of trees", TypeConverters.toInt)
     maxDepth = Param(Params._dummy(), "maxDepth", "maximum tree depth (MLlib allows 30)", TypeConverters.toInt)
     maxBins = Param(Params._dummy(), "maxBins", "bins per continuous feature", TypeConverters.toInt)
+    maxMemoryInMB = Param(Params._dummy(), "maxMemoryInMB",
+                          "memory for split statistics per pass; more nodes per pass means fewer passes",
+                          TypeConverters.toInt)
 
     def __init__(self, numTrees=100, maxDepth=12, maxBins=64, seed=1234, featuresCol="features",
-                 labelCol="label", keyCol="id", minorityClass=1):
+                 labelCol="label", keyCol="id", minorityClass=1, maxMemoryInMB=FOREST_MEMORY_MB):
         super().__init__()
         self._set(numTrees=numTrees, maxDepth=maxDepth, maxBins=maxBins, seed=seed, featuresCol=featuresCol,
-                  labelCol=labelCol, keyCol=keyCol, minorityClass=minorityClass)
+                  labelCol=labelCol, keyCol=keyCol, minorityClass=minorityClass, maxMemoryInMB=maxMemoryInMB)
 
     def _fit(self, df: DataFrame):
         g = self.getOrDefault
@@ -117,6 +127,7 @@ class BalancedForest(Estimator, HasFeaturesCol, HasLabelCol, HasSeed, _HasRebala
             maxBins=g(self.maxBins),
             featureSubsetStrategy="sqrt",
             seed=g(self.seed),
+            maxMemoryInMB=g(self.maxMemoryInMB),
         )
         return forest.fit(self._rebalanced(df))
 
@@ -200,3 +211,130 @@ def cross_validate(
     best_model = pipeline.fit(data, grid[best])
     data.unpersist()
     return SearchResult(means, best, best_model)
+
+
+def _class_one_metric(metric: str, tp, fp, positives):
+    """Recall or F1 of class 1 from its confusion counts (0 when undefined)."""
+    recall = F.coalesce(F.try_divide(tp.cast("double"), positives.cast("double")), F.lit(0.0))
+    if metric == "recall":
+        return recall
+    if metric != "f1":
+        raise ValueError(f"unknown metric {metric!r}")
+    precision = F.coalesce(F.try_divide(tp.cast("double"), (tp + fp).cast("double")), F.lit(0.0))
+    return F.coalesce(F.try_divide(2 * precision * recall, precision + recall), F.lit(0.0))
+
+
+def rate_forest_sizes(
+    blocks: Sequence,
+    block: int,
+    sizes: Sequence[int],
+    scored_rows: DataFrame,
+    metric: str = "recall",
+    label: str = "label",
+) -> list[float]:
+    """Recall or F1 of class 1 on ``scored_rows`` for the forests made of the
+    first ``size / block`` fitted blocks (each a forest of ``block`` trees).
+
+    A forest predicts class 1 when its summed class-1 score beats the class-0
+    score (a tie gives 0); summing block margins gives that for every size.
+    All sizes are counted in one aggregation over the rows.
+    """
+    n_used = max(sizes) // block
+    rows = scored_rows.select(label, "features")
+    for b in range(n_used):
+        m = blocks[b].copy()
+        m.setRawPredictionCol(f"_raw{b}").setProbabilityCol("").setPredictionCol("")
+        rows = m.transform(rows)
+    margins = []
+    for b in range(n_used):
+        raw = vector_to_array(F.col(f"_raw{b}"))
+        margins.append(raw.getItem(1) - raw.getItem(0))
+    running = [reduce(lambda x, y: x + y, margins[:k]) for k in range(1, n_used + 1)]
+    y = F.col(label) == 1
+    aggs = [F.count_if(y).alias("_pos")]
+    for j, s in enumerate(sizes):
+        vote = running[s // block - 1] > 0
+        aggs += [F.count_if(y & vote).alias(f"_tp{j}"), F.count_if(~y & vote).alias(f"_fp{j}")]
+    counts = rows.agg(*aggs)
+    row = counts.select(*[
+        _class_one_metric(metric, F.col(f"_tp{j}"), F.col(f"_fp{j}"), F.col("_pos")).alias(f"m{j}")
+        for j in range(len(sizes))
+    ]).collect()[0]
+    return [float(row[f"m{j}"]) for j in range(len(sizes))]
+
+
+def forest_size_search(
+    data: DataFrame,
+    features: Sequence[str],
+    fill: Sequence[str],
+    sizes: Sequence[int],
+    metric: str = "recall",
+    folds: int = 3,
+    fold_col: str = "fold",
+    seed: int = 1234,
+    key: str = "id",
+    label: str = "label",
+    max_depth: int = 12,
+    max_bins: int = 64,
+    parallelism: int = 8,
+) -> SearchResult:
+    """Cross-validated search over forest sizes, growing every size from
+    shared blocks of trees.
+
+    A random forest's class scores are the sums of its trees' leaf class
+    shares, and its trees are grown independently. So a forest of ``k * b``
+    trees is the union of ``k`` forests of ``b`` trees with different seeds,
+    and its raw scores are the sums of theirs. Per fold, the training rows are
+    rebalanced once and ``max(sizes) / b`` block forests are fitted
+    (``b`` = greatest common divisor of the sizes); running sums of their
+    scores on the validation rows rate every size in one aggregation. The
+    whole search grows ``folds * max(sizes)`` trees instead of
+    ``folds * sum(sizes)``. The best size (ties to the earliest) is then
+    refitted as one forest on all rows.
+    """
+    sizes = list(sizes)
+    block = reduce(math.gcd, sizes)
+    n_blocks = max(sizes) // block
+    prepare = PipelineModel(stages=[
+        SentinelFiller(inputCols=list(fill), value=SENTINEL),
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+    ])
+    data = data.persist()
+    train_sets = {}
+    for i in range(folds):
+        rows = oversample(data.where(F.col(fold_col) != i), key, label=label, seed=seed)
+        train_sets[i] = prepare.transform(rows).select(
+            "features", F.col(label).cast("double").alias(label)
+        ).persist()
+
+    def fit(task: tuple[int, int]):
+        i, b = task
+        forest = RandomForestClassifier(
+            featuresCol="features", labelCol=label, numTrees=block, maxDepth=max_depth, maxBins=max_bins,
+            featureSubsetStrategy="sqrt", seed=seed + b, maxMemoryInMB=FOREST_MEMORY_MB,
+        )
+        return forest.fit(train_sets[i])
+
+    tasks = [(i, b) for i in range(folds) for b in range(n_blocks)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        fitted = dict(zip(tasks, pool.map(inheritable_thread_target(fit), tasks)))
+
+    per_fold = [
+        rate_forest_sizes(
+            [fitted[(i, b)] for b in range(n_blocks)], block, sizes,
+            prepare.transform(data.where(F.col(fold_col) == i)), metric, label,
+        )
+        for i in range(folds)
+    ]
+    for rows in train_sets.values():
+        rows.unpersist()
+
+    means = [sum(r[j] for r in per_fold) / folds for j in range(len(sizes))]
+    best = max(range(len(sizes)), key=lambda j: (means[j], -j))
+    final = forest_pipeline(
+        features, fill,
+        BalancedForest(numTrees=sizes[best], maxDepth=max_depth, maxBins=max_bins, seed=seed, keyCol=key,
+                       labelCol=label),
+    ).fit(data)
+    data.unpersist()
+    return SearchResult(means, best, final)

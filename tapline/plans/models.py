@@ -138,20 +138,21 @@ def mlp_search(spark: SparkSession, data_dir: str, rebuild: bool = False, parall
 
 def forest_search(spark: SparkSession, data_dir: str, rebuild: bool = False, parallelism: int = 8) -> Search:
     """Cross-validated forest search on sentinel-filled, unscaled features
-    with fold-local rebalancing, scored by recall of the fail class."""
+    with fold-local rebalancing, scored by recall of the fail class. Every
+    size is grown from shared blocks of trees (see
+    :func:`tapline.operators.models.forest_size_search`)."""
     candidates = forest_candidates()
     columns = ["candidate", "num_trees", "mean_recall"]
 
     def run():
         train, _ = split_tables(spark, data_dir)
-        clf = MO.BalancedForest(seed=SPLIT_SEED)
-        pipeline = MO.forest_pipeline(feature_names(), component_names(), clf)
-        grid = [{clf.numTrees: c["num_trees"]} for c in candidates]
-        res = MO.cross_validate(pipeline, grid, train, MO.class_evaluator("recallByLabel"), FOLDS,
-                                parallelism=parallelism)
+        res = MO.forest_size_search(
+            train, feature_names(), component_names(), [c["num_trees"] for c in candidates], metric="recall",
+            folds=FOLDS, seed=SPLIT_SEED, parallelism=parallelism,
+        )
         return res.mean_metrics, res.best_index, res.best_model
 
-    return _stored_search(spark, data_dir, "forest-fold-local", candidates, columns, run, rebuild)
+    return _stored_search(spark, data_dir, "forest-blocks", candidates, columns, run, rebuild)
 
 
 def grid_search_mlp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasSeed, HasStepSize, HasTol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -42,6 +45,26 @@ from tapline.operators.sampling import oversample
 FOREST_MEMORY_MB = 1024
 
 
+def sigmoid_net_weights(layers: Sequence[int], seed: int) -> DenseVector:
+    """Starting weights for a perceptron with sigmoid hidden layers and a
+    softmax output, in MLlib's layout (per layer: weights, then biases).
+
+    Weights are uniform in +-g * sqrt(6 / (fan_in + fan_out)) with g = 4 for
+    layers feeding a sigmoid and g = 1 for the output layer; biases are 0
+    (Glorot and Bengio, 2010). Without the factor 4 each sigmoid layer shrinks
+    the spread of its input about threefold, so after several hidden layers
+    every row looks alike and the optimiser stops at once with a constant
+    prediction. Only the weights, not data, are built on the driver.
+    """
+    rng = np.random.default_rng(seed)
+    parts = []
+    last = len(layers) - 2
+    for k, (n_in, n_out) in enumerate(zip(layers[:-1], layers[1:])):
+        bound = (1.0 if k == last else 4.0) * math.sqrt(6.0 / (n_in + n_out))
+        parts += [rng.uniform(-bound, bound, n_in * n_out), np.zeros(n_out)]
+    return Vectors.dense(np.concatenate(parts))
+
+
 class _HasRebalance(Params):
     keyCol = Param(Params._dummy(), "keyCol", "row key that seeds the oversampling draws", TypeConverters.toString)
     minorityClass = Param(Params._dummy(), "minorityClass", "label value to oversample", TypeConverters.toInt)
@@ -67,6 +90,8 @@ class BalancedPerceptron(
     ``hiddenLayers`` excludes the input and output layers; the input size is
     read from the feature vector and the output has two classes. With the
     default L-BFGS solver ``stepSize`` has no effect (it drives solver 'gd').
+    Training starts from :func:`sigmoid_net_weights` drawn with ``seed``, so
+    the same seed gives the same model.
     """
 
     hiddenLayers = Param(Params._dummy(), "hiddenLayers", "hidden layer sizes", TypeConverters.toListInt)
@@ -86,10 +111,12 @@ class BalancedPerceptron(
 
     def _fit(self, df: DataFrame):
         g = self.getOrDefault
+        layers = [g(self.inputSize), *g(self.hiddenLayers), 2]
         mlp = MultilayerPerceptronClassifier(
             featuresCol=g(self.featuresCol),
             labelCol=g(self.labelCol),
-            layers=[g(self.inputSize), *g(self.hiddenLayers), 2],
+            layers=layers,
+            initialWeights=sigmoid_net_weights(layers, g(self.seed)),
             maxIter=g(self.maxIter),
             stepSize=g(self.stepSize),
             tol=g(self.tol),

@@ -227,7 +227,11 @@ def train_and_evaluate_reference_order(spark: SparkSession, data_dir: str, paral
         k = (c["hidden_layers"], c["max_iter"])
         if k not in distinct:
             distinct.append(k)
-    grid = [{mlp.layers: [len(feats), *HIDDEN_LAYERS[h], 2], mlp.maxIter: it} for h, it in distinct]
+    grid = []
+    for h, it in distinct:
+        layers = [len(feats), *HIDDEN_LAYERS[h], 2]
+        grid.append({mlp.layers: layers, mlp.maxIter: it,
+                     mlp.initialWeights: MO.sigmoid_net_weights(layers, SPLIT_SEED)})
     res = MO.cross_validate(
         pipeline, grid, folded.withColumn("label", F.col("label").cast("double")),
         MO.class_evaluator("fMeasureByLabel"), FOLDS, parallelism=parallelism,

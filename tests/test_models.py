@@ -87,3 +87,24 @@ def test_perceptron_pipeline_round_trip(spark, table, scratch):
     a = sorted(tuple(r) for r in MO.predictions(model, table).collect())
     b = sorted(tuple(r) for r in MO.predictions(loaded, table).collect())
     assert a == b
+
+
+def test_sigmoid_net_weights_layout_and_bounds():
+    layers = [3, 5, 4, 2]
+    w = MO.sigmoid_net_weights(layers, 9).toArray()
+    assert len(w) == 3 * 5 + 5 + 5 * 4 + 4 + 4 * 2 + 2
+    offset = 0
+    for k, (n_in, n_out) in enumerate(zip(layers[:-1], layers[1:])):
+        bound = (1.0 if k == len(layers) - 2 else 4.0) * math.sqrt(6.0 / (n_in + n_out))
+        weights = w[offset : offset + n_in * n_out]
+        biases = w[offset + n_in * n_out : offset + n_in * n_out + n_out]
+        assert (abs(weights) <= bound).all() and (biases == 0).all()
+        offset += n_in * n_out + n_out
+    assert (MO.sigmoid_net_weights(layers, 9).toArray() == w).all()
+
+
+def test_deep_perceptron_learns_both_classes(spark, table):
+    clf = MO.BalancedPerceptron(inputSize=3, hiddenLayers=(16, 16, 16, 16, 16, 16, 8), maxIter=200, seed=1234)
+    model = MO.perceptron_pipeline(FEATURES, clf).fit(table.drop("fold"))
+    predicted = {r["prediction"] for r in MO.predictions(model, table).collect()}
+    assert predicted == {0, 1}

@@ -45,6 +45,17 @@ from tapline.operators.sampling import oversample
 FOREST_MEMORY_MB = 1024
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least one partition per core of the cluster.
+
+    Model fits pass over their rows many times; rows packed in a few
+    partitions would leave most cores idle on every pass. A table that is
+    already spread is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def sigmoid_net_weights(layers: Sequence[int], seed: int) -> DenseVector:
     """Starting weights for a perceptron with sigmoid hidden layers and a
     softmax output, in MLlib's layout (per layer: weights, then biases).
@@ -78,7 +89,16 @@ class _HasRebalance(Params):
             minority=self.getOrDefault(self.minorityClass),
             seed=self.getOrDefault(self.seed),
         )
-        return balanced.withColumn(label, F.col(label).cast("double"))
+        return spread(balanced.withColumn(label, F.col(label).cast("double")))
+
+    def _fit_rebalanced(self, estimator, df: DataFrame):
+        """Fit ``estimator`` on the rebalanced rows, cached for the optimiser's
+        repeated passes and spread over at least one partition per core."""
+        rows = self._rebalanced(df).persist()
+        try:
+            return estimator.fit(rows)
+        finally:
+            rows.unpersist()
 
 
 class BalancedPerceptron(
@@ -124,7 +144,7 @@ class BalancedPerceptron(
             solver=g(self.solver),
             blockSize=g(self.blockSize),
         )
-        return mlp.fit(self._rebalanced(df))
+        return self._fit_rebalanced(mlp, df)
 
 
 class BalancedForest(Estimator, HasFeaturesCol, HasLabelCol, HasSeed, _HasRebalance, DefaultParamsReadable, DefaultParamsWritable):
@@ -156,7 +176,7 @@ class BalancedForest(Estimator, HasFeaturesCol, HasLabelCol, HasSeed, _HasRebala
             seed=g(self.seed),
             maxMemoryInMB=g(self.maxMemoryInMB),
         )
-        return forest.fit(self._rebalanced(df))
+        return self._fit_rebalanced(forest, df)
 
 
 def perceptron_pipeline(features: Sequence[str], classifier: Estimator) -> Pipeline:
@@ -220,7 +240,7 @@ def cross_validate(
     ``parallelism`` of them run at once from driver threads, so small fits
     share the cluster instead of queueing.
     """
-    data = data.persist()
+    data = spread(data).persist()
     tasks = [(i, j) for i in range(folds) for j in range(len(grid))]
 
     def run(task: tuple[int, int]) -> float:
@@ -330,9 +350,9 @@ def forest_size_search(
     train_sets = {}
     for i in range(folds):
         rows = oversample(data.where(F.col(fold_col) != i), key, label=label, seed=seed)
-        train_sets[i] = prepare.transform(rows).select(
+        train_sets[i] = spread(prepare.transform(rows).select(
             "features", F.col(label).cast("double").alias(label)
-        ).persist()
+        )).persist()
 
     def fit(task: tuple[int, int]):
         i, b = task

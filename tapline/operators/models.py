@@ -251,7 +251,7 @@ def cross_validate(
         return evaluator.evaluate(model.transform(valid))
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        scores = list(pool.map(inheritable_thread_target(run), tasks))
+        scores = list(pool.map(inheritable_thread_target(data.sparkSession)(run), tasks))
     by_map = [[s for (i, j), s in zip(tasks, scores) if j == m] for m in range(len(grid))]
     means = [sum(v) / len(v) for v in by_map]
     best = max(range(len(means)), key=lambda m: (means[m], -m))
@@ -364,7 +364,7 @@ def forest_size_search(
 
     tasks = [(i, b) for i in range(folds) for b in range(n_blocks)]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        fitted = dict(zip(tasks, pool.map(inheritable_thread_target(fit), tasks)))
+        fitted = dict(zip(tasks, pool.map(inheritable_thread_target(data.sparkSession)(fit), tasks)))
 
     per_fold = [
         rate_forest_sizes(

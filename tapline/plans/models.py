@@ -206,7 +206,7 @@ def train_and_evaluate_forest(spark: SparkSession, data_dir: str, prefix: str =
     return report
 
 
-def train_and_evaluate_reference_order(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
+def train_and_evaluate_original_order(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
     """The original evaluation order, kept for comparison: the test rows are
     scaled on their own moments, and the training rows are scaled on theirs
     and rebalanced once before the folds are formed (so copies of a row can
@@ -237,7 +237,7 @@ def train_and_evaluate_reference_order(spark: SparkSession, data_dir: str, paral
         MO.class_evaluator("fMeasureByLabel"), FOLDS, parallelism=parallelism,
     )
     scored = MO.predictions(res.best_model, test, keep=["id", "label"])
-    return write_table(_report(scored), fresh_folder(spark, data_dir, "reports", "mlp-reference-order"))
+    return write_table(_report(scored), fresh_folder(spark, data_dir, "reports", "mlp-original-order"))
 
 
 def _fit_single(spark, data_dir, pipeline):

@@ -9,6 +9,7 @@ most candidates cost a few dimensions instead of all.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ BLOCK = 16
 # Standard deviations that a partial distance may be off before a candidate goes.
 DOUBT = 3.0
 # Vectors that one task compares with the queries of a list.
-PART = 4000
+PART = 20_000
 
 
 @dataclass
@@ -49,8 +50,8 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 def fit_lists(vectors: DataFrame, n_vectors: int, sample: int = 20_000, rounds: int = 8) -> Lists:
     """Rotation and centroids, from at most about ``sample`` distinct vectors
-    chosen by a hash. The number of lists grows with the square root of the
-    table up to an eighth of the sample."""
+    chosen by a hash. The number of lists is half the square root of the table's
+    size, up to an eighth of the sample."""
     share = min(1.0, sample / max(1, n_vectors))
     rows = vectors.where(F.pmod(F.xxhash64("embedding"), F.lit(1 << 20)) <= share * (1 << 20)).select("embedding").distinct().limit(2 * sample)
     x = np.array(rows.toPandas()["embedding"].tolist())
@@ -59,7 +60,7 @@ def fit_lists(vectors: DataFrame, n_vectors: int, sample: int = 20_000, rounds:
     rotation, _ = np.linalg.qr(rng.normal(size=(x.shape[1], x.shape[1])))
     lists = Lists(rotation, np.empty(0))
     x = lists.place(x)
-    k = int(np.clip(np.sqrt(n_vectors), 1, max(1, len(x) // 8)))
+    k = int(np.clip(np.sqrt(n_vectors) / 2, 1, max(1, len(x) // 8)))
     lists.centroids = x[rng.choice(len(x), k, replace=False)]
     for _ in range(rounds):
         label = lists.nearest(x, 1)[:, 0]
@@ -73,12 +74,12 @@ def fit_lists(vectors: DataFrame, n_vectors: int, sample: int = 20_000, rounds:
 def scan(query: np.ndarray, blocks: list[np.ndarray], k: int) -> np.ndarray:
     """Candidates of a list that survive all tests, by row number.
 
-    The first candidates are measured in full to get a k-th distance to beat.
+    Some candidates are measured in full to get a k-th distance to beat.
     After d of D dimensions a candidate goes when its partial distance exceeds
     the share d / D of that, by more than chance allows.
     """
     rows, width = len(blocks[0]), sum(b.shape[1] for b in blocks)
-    first = min(rows, 8 * k)
+    first = min(rows, 256)
     start = sum(((b[:first] - q) ** 2).sum(axis=1) for b, q in zip(blocks, np.split(query, range(BLOCK, width, BLOCK)), strict=True))
     if rows <= first:
         return np.arange(rows)
@@ -121,13 +122,13 @@ def search_part(lists, k: int):
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probes: int = 24) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probes: float = 0.65) -> DataFrame:
     """For every query row its ``k`` nearest other rows by cosine.
 
     ``vectors`` has vec_id and embedding; the rows for which ``is_query`` holds
-    are the queries. Each query looks into the ``probes`` nearest lists (all
-    of them when there
-    are few. Long lists are dealt into parts, so a vector that fills a third of
+    are the queries. Each query looks into the nearest lists, a share ``probes``
+    of all: vectors without clusters need most of them for a recall above 0.9,
+    well clustered ones far fewer. Long lists are dealt into parts, so a vector that fills a third of
     the table does not land in one task. Rows with a null, zero or non-finite
     embedding or a null vec_id take no part; ties go to the smaller vec_id; a
     repeated vec_id is one vector (one of its rows). Other columns are ignored.
@@ -141,7 +142,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probes:
     if not n:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     lists = spark.sparkContext.broadcast(fit_lists(fine, n))
-    probed = max(probes, 1)
+    probed = math.ceil(probes * len(lists.value.centroids))
 
     def assign(frames):
         for frame in frames:

@@ -23,6 +23,10 @@ from tapline.llm.components import components
 
 # Upper end of a size band over its lower end.
 BAND = 1.5
+# Members of a bucket that are compared in one block.
+BLOCK = 5000
+# Bits of the sketches by which unlike sets are told apart.
+SKETCH = 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,8 +123,15 @@ def sets_of(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, schema)
 
 
+def sketch(members: np.ndarray) -> bytes:
+    """Parities of the number of members per hash bucket. Two sketches never
+    differ in more bits than the sets differ in members."""
+    counts = np.bincount((mixed(members) >> np.uint64(20)).astype(np.int64) % SKETCH, minlength=SKETCH)
+    return np.packbits(counts & 1).tobytes()
+
+
 def members_of(texts: DataFrame, n: int) -> DataFrame:
-    """node and its members, from text."""
+    """node, its members and their sketch, from text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -129,9 +140,57 @@ def members_of(texts: DataFrame, n: int) -> DataFrame:
                 sets = [shingles(t.as_py(), n, hashes) for t in whole.column(0).slice(at, 1024)]
                 ends = np.cumsum([0, *map(len, sets)])
                 members = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.int64()), members], names=["node", "members"])
+                arrays = [pa.array([set_key(s) for s in sets], pa.int64()), members, pa.array(map(sketch, sets), pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, names=["node", "members", "sketch"])
+
+    return texts.select("text").mapInArrow(run, "node long, members array<long>, sketch binary")
+
 
-    return texts.select("text").mapInArrow(run, "node long, members array<long>")
+def close_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) within a bucket that are not connected yet and, by size and
+    sketch, may be similar enough. None that is similar is left out.
+
+    ``rows`` has signature, node, root, size and sketch. Buckets are cut into
+    blocks and every two blocks meet in a group of their own, so a task holds a
+    bounded number of rows however large a bucket is.
+    """
+    blocks = rows.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    meet = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = rows.join(blocks, "signature").withColumn("mine", mine).withColumn("other", meet)
+    group = F.xxhash64("signature", F.least("mine", "other"), F.greatest("mine", "other")).alias("group")
+
+    def compare(group, node, root, size, bits):
+        at = np.arange(len(group))
+        for step in range(1, len(group)):
+            at = at[: np.searchsorted(at, len(group) - step)]
+            at = at[group[at] == group[at + step]]
+            if not len(at):
+                return
+            to = at + step
+            small, large = np.minimum(size[at], size[to]), np.maximum(size[at], size[to])
+            maybe = (root[at] != root[to]) & (100 * small >= percent * large)
+            a, b = at[maybe], to[maybe]
+            apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (size[a] + size[b])
+            if near.any():
+                yield pa.RecordBatch.from_arrays([pa.array(node[a[near]]), pa.array(node[b[near]])], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            new = [c.to_numpy(zero_copy_only=False) for c in batch.columns[:4]]
+            new.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(-1, SKETCH // 64))
+            held = new if held is None else [np.concatenate(x) for x in zip(held, new, strict=True)]
+            if len(held[0]):
+                last = np.searchsorted(held[0], held[0][-1])  # this group may go on in the next batch
+                yield from compare(*[x[:last] for x in held])
+                held = [x[last:] for x in held]
+        if held is not None:
+            yield from compare(*held)
+
+    sorted_rows = dealt.select(group, "node", "root", "size", "sketch").repartition(F.col("group")).sortWithinPartitions("group")
+    return sorted_rows.mapInArrow(run, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -157,7 +216,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     groups. First each set is compared with the one it shares most signatures
     with among the smallest of its buckets, twice with different orders. Then
     whatever shares a signature but is not connected yet is compared pair by
-    pair, so no link between classes is missed.
+    pair on sketches that only rule out what cannot be similar, so no link
+    between classes is missed.
 
     Returns doc_id, text_key (xxhash64 of the text), n_shingles, component_id
     (smallest doc_id of the class) and stays (whether this is that row).
@@ -191,8 +251,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
                 .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
             )
         else:
-            other = open_rows.select("signature", F.col("node").alias("b"), F.col("root").alias("other"))
-            pairs = open_rows.withColumnRenamed("node", "a").join(other, "signature").where("root < other").select("a", "b").distinct()
+            sketches = members.select("node", F.size("members").cast("long").alias("size"), "sketch")
+            pairs = close_pairs(open_rows.join(sketches, "node"), percent)
         new = verified(pairs, members, percent)
         links = store(new if links is None else links.union(new), "links")
         roots = components(links)

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.llm import gated_network as network
@@ -23,7 +23,7 @@ from tapline.llm.common import store, words_of
 # Stands for the end of a text; no word holds a space.
 END = b" "
 # Words whose counts are sent to every task; counts of the others are joined.
-KNOWN = 300_000
+KNOWN = 200_000
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -74,8 +74,15 @@ class Vocabulary:
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """From the stored word counts; at most ``KNOWN`` words reach the driver."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toPandas()
-    words, n = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
+    # Words come in at most a thousand steps of frequency; whole steps are taken
+    # from the top for as long as there are no more than KNOWN words.
+    step = F.floor(F.log2("n") * 16)
+    reached = F.sum("words").over(Window.orderBy(F.desc("step")))
+    steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).withColumn("reached", reached)
+    least = steps.where(F.col("reached") <= KNOWN).agg(F.min("step")).first()[0]
+    top = counts.where(step >= least if least is not None else F.lit(False)).toArrow()
+    top = top.sort_by([("n", "descending"), ("word", "ascending")])
+    words, n = top.column("word").to_pylist(), top.column("n").to_numpy()
     symbol = F.crc32(F.substring("word", -2, 2)) % network.TAIL
     tail = np.zeros((network.TAIL, 2))
     for s, count, types in counts.groupBy(symbol.cast("int")).agg(F.sum("n"), F.count("*")).collect():

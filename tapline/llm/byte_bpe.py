@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -28,8 +29,9 @@ PIECES = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 DOUBLE = [c + " " for c in map(chr, range(0x3001)) if regex.match(f"[{SPACE}]", c)]
-# Entries a worker keeps of each cache before it starts anew.
-CACHED = 1_000_000
+PUNCTUATION = string.punctuation
+# Words, and states, that a worker keeps before it starts anew.
+CACHED = 300_000
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -51,10 +53,24 @@ class Words(dict):
 
     def __init__(self, transducer: Transducer):
         super().__init__()
-        self.encode = transducer.encode_pieces
+        self.transducer = transducer
+        self.ends: dict[str, bytes] = {"": b""}
+
+    def encode(self, word: str) -> bytes:
+        """Letters and any punctuation after them are one piece each, which saves
+        most words the search for pieces."""
+        letters = word.rstrip(PUNCTUATION)
+        if not letters.isalpha():
+            return self.transducer.encode_pieces(" " + word)
+        end = word[len(letters) :]
+        if end not in self.ends:
+            if len(self.ends) >= CACHED // 10:
+                self.ends = {"": b""}
+            self.ends[end] = self.transducer.encode_piece(end)
+        return self.transducer.encode_piece(" " + letters) + self.ends[end]
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
+        ids = self.encode(word)
         if len(word) <= 64:
             if len(self) >= CACHED:
                 self.clear()

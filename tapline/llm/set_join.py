@@ -61,7 +61,7 @@ def shingles(text: str | None, n: int, hashes: WordHashes) -> np.ndarray:
 
 def set_key(members: np.ndarray) -> int:
     """A hash that stands for a whole set."""
-    return int(mixed(mixed(members).sum(dtype=np.uint64) + np.uint64(len(members))).view(np.int64)) if len(members) else 0
+    return int(mixed(mixed(members).sum(keepdims=True) + np.uint64(len(members))).view(np.int64)[0]) if len(members) else 0
 
 
 def bands(size: int, percent: int) -> range:

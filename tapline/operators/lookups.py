@@ -1,8 +1,7 @@
 """Joins against small lookup tables (rater aliases and weights).
 
-A lookup is broadcast only after its size has been counted against a bound;
-past the bound the join falls back to a shuffle join, which adaptive query
-execution can still split when a key is hot.
+Adaptive execution broadcasts a lookup when its measured bytes allow it, and
+otherwise splits hot keys of the shuffle join.
 """
 
 from __future__ import annotations
@@ -10,16 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup may have and still be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys that occur in more than one row, with their row count."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
@@ -38,9 +27,7 @@ def resolve_names(df: DataFrame, name_col: str, aliases: DataFrame, out_col: str
     """Lower-case ``name_col`` (no trimming) and replace it by its canonical
     form when the alias dictionary lists it. Exactly one lookup step: a
     canonical name that is itself a key is not followed further."""
-    lookup = broadcast_if_small(
-        aliases.select(F.col("raw_name").alias("_alias_key"), F.col("canonical_name").alias("_alias_value"))
-    )
+    lookup = aliases.select(F.col("raw_name").alias("_alias_key"), F.col("canonical_name").alias("_alias_value"))
     lowered = df.withColumn("_lowered", F.lower(F.col(name_col)))
     joined = lowered.join(lookup, lowered["_lowered"] == lookup["_alias_key"], "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_alias_value"), F.col("_lowered"))).drop(
@@ -54,8 +41,6 @@ def attach_weights(df: DataFrame, weights: DataFrame, rater_col: str = "rater",
     A rater listed k times yields k rows; an unknown rater keeps one row with a
     null weight.
     """
-    lookup = broadcast_if_small(
-        weights.select(F.col("rater").alias("_w_rater"), F.col("quality_group").cast("double").alias(out_col))
-    )
+    lookup = weights.select(F.col("rater").alias("_w_rater"), F.col("quality_group").cast("double").alias(out_col))
     joined = df.join(lookup, df[rater_col] == lookup["_w_rater"], "left")
     return joined.drop("_w_rater")

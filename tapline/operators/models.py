@@ -45,15 +45,19 @@ from tapline.operators.sampling import oversample
 FOREST_MEMORY_MB = 1024
 
 
+# Rows of a model fit per partition, and the least number of partitions.
+FIT_ROWS, FIT_PARTITIONS = 50_000, 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least one partition per core of the cluster.
+    """``df`` dealt over partitions by its row key, in key order.
 
-    Model fits pass over their rows many times; rows packed in a few
-    partitions would leave most cores idle on every pass. A table that is
-    already spread is returned unchanged, without a shuffle.
+    Sums over rows depend on how rows are grouped, so a fit is only repeatable
+    when the grouping is: it follows from the rows alone, not from the cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    keys = [c for c in ("id", "copy", "row_key") if c in df.columns]
+    partitions = max(FIT_PARTITIONS, math.ceil(df.count() / FIT_ROWS))
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def sigmoid_net_weights(layers: Sequence[int], seed: int) -> DenseVector:
@@ -93,7 +97,7 @@ class _HasRebalance(Params):
 
     def _fit_rebalanced(self, estimator, df: DataFrame):
         """Fit ``estimator`` on the rebalanced rows, cached for the optimiser's
-        repeated passes and spread over at least one partition per core."""
+        repeated passes and dealt out by key."""
         rows = self._rebalanced(df).persist()
         try:
             return estimator.fit(rows)
@@ -350,9 +354,9 @@ def forest_size_search(
     train_sets = {}
     for i in range(folds):
         rows = oversample(data.where(F.col(fold_col) != i), key, label=label, seed=seed)
-        train_sets[i] = spread(prepare.transform(rows).select(
+        train_sets[i] = prepare.transform(spread(rows)).select(
             "features", F.col(label).cast("double").alias(label)
-        )).persist()
+        ).persist()
 
     def fit(task: tuple[int, int]):
         i, b = task

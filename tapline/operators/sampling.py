@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapline.functions.columns import portable_hash
-from tapline.operators.lookups import broadcast_if_small
 
 HASH_BITS = 60
 DEFAULT_BUCKET_BITS = 16
@@ -45,7 +44,7 @@ def hash_rank(
     counts = hashed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(*by, "_b", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
-    joined = hashed.join(broadcast_if_small(offsets), [*by, "_b"])
+    joined = hashed.join(offsets, [*by, "_b"])
     inner = Window.partitionBy(*by, "_b").orderBy("_h", key)
     return joined.withColumn(rank_col, F.col("_offset") + F.row_number().over(inner)).drop("_h", "_b", "_offset")
 

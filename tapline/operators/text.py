@@ -15,11 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.functions.columns import tokens
-from tapline.operators.lookups import broadcast_if_small
-
-# Vocabulary rows that may be broadcast; a larger vocabulary is joined with a
-# shuffle on the term, where adaptive skew handling splits hot terms.
-VOCABULARY_BROADCAST_ROWS = 5_000_000
 
 
 def fit_idf(train_docs: DataFrame, text_col: str) -> DataFrame:
@@ -43,7 +38,6 @@ def tfidf(docs: DataFrame, doc_keys: Sequence[str], text_col: str, idf: DataFram
     cols = [*keys, *keep]
     exploded = docs.select(*cols, F.explode(tokens(F.col(text_col))).alias("term"))
     counts = exploded.groupBy(*cols, "term").agg(F.count(F.lit(1)).alias("count"))
-    vocab = broadcast_if_small(idf.select("term", "idf"), VOCABULARY_BROADCAST_ROWS)
-    raw = counts.join(vocab, "term").select(*cols, "term", (F.col("count") * F.col("idf")).alias("raw"))
+    raw = counts.join(idf.select("term", "idf"), "term").select(*cols, "term", (F.col("count") * F.col("idf")).alias("raw"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*keys)))
     return raw.select(*cols, "term", (F.col("raw") / norm).alias("weight"))

@@ -20,7 +20,7 @@ from tapline.functions.names import column_range, indicator_column_name
 from tapline.operators import measurements as M
 from tapline.operators import votes as V
 from tapline.plans import inputs
-from tapline.sources.store import fresh_folder, is_complete, job_folder, write_table
+from tapline.sources.store import finished_result, fresh_folder, input_version, job_folder, next_result, write_table
 
 
 def component_names(components: Sequence[str] = COMPONENTS) -> list[str]:
@@ -92,29 +92,26 @@ def materialize_dataset(
     root: str | None = None,
 ) -> DataFrame:
     """The batch table for the given build parameters, from the store when a
-    finished copy exists for exactly these parameters, else built and stored."""
-    path = job_folder(
+    finished copy exists for exactly these parameters and input files, else
+    built and stored."""
+    base = job_folder(
         spark,
         data_dir,
         "datasets",
+        input_version(spark, data_dir, inputs.TABLES),
         f"classified={str(classified).lower()}",
         f"fail_is_one={str(fail_is_one).lower()}",
         root=root,
     )
-    if is_complete(spark, path):
-        return spark.read.parquet(path)
+    if stored := finished_result(spark, base, "table"):
+        return spark.read.parquet(f"{stored}/table")
     if classified:
         df = build_batch_dataset(spark, data_dir)
         if not fail_is_one:
             df = df.withColumn("label", (1 - F.col("label")).cast("int"))
     else:
         df = build_multi_target_dataset(spark, data_dir)
-    try:
-        return write_table(df, path)
-    except Exception:
-        if is_complete(spark, path):  # another job stored it first
-            return spark.read.parquet(path)
-        raise
+    return write_table(df, f"{next_result(spark, base)}/table")
 
 
 def first_readings_verdict(spark: SparkSession, data_dir: str) -> DataFrame:

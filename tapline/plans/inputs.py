@@ -11,6 +11,10 @@ from tapline.operators.lookups import require_unique_keys
 from tapline.sources import tables
 
 
+# Tables that the batch dataset, and so every model, is made from.
+TABLES = ["lab_results", *SITE_EXPORTS.values(), "rater_aliases", "rater_weights"]
+
+
 def lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lab results with normalised names and NaN made null."""
     return tables.load_lab_results(spark, tables.table_path(data_dir, "lab_results"))

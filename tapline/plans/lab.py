@@ -47,7 +47,7 @@ def clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.wide_first_readings(inputs.lab_results(spark, data_dir))
 
 
-def component_vocabulary(spark: SparkSession, data_dir: str, max_components: int = 10_000) -> DataFrame:
+def component_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured components in code-point order with batch and reading counts.
 
     Counting distinct batches is done as two grouped sums (per component and
@@ -58,7 +58,7 @@ def component_vocabulary(spark: SparkSession, data_dir: str, max_components: int
     counted = per_batch.groupBy("component_name").agg(
         F.count(F.lit(1)).alias("batches"), F.sum("n").cast("bigint").alias("readings")
     )
-    return ranked_vocabulary(counted, "component_name", max_components)
+    return ranked_vocabulary(spark, data_dir, counted, "component_name")
 
 
 def test_batch_readings(spark: SparkSession, data_dir: str, side_table: str | None = None) -> DataFrame:

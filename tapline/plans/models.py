@@ -29,7 +29,7 @@ from tapline.operators import votes as V
 from tapline.operators.features import scale_and_fill
 from tapline.plans import inputs
 from tapline.plans.dataset import brand_names, component_names, feature_names, materialize_dataset
-from tapline.sources.store import fresh_folder, is_complete, job_folder, write_table
+from tapline.sources.store import finished_result, fresh_folder, input_version, job_folder, next_result, write_table
 
 HIDDEN_LAYERS = {
     "A": (128, 128, 128, 128, 128, 128, 128),
@@ -84,20 +84,16 @@ def _stored_search(spark, data_dir, name, candidates, columns, run, rebuild: boo
 
     The scores table is written last and marks the search as finished.
     """
-    base = job_folder(spark, data_dir, "searches", name)
-    if not rebuild and is_complete(spark, f"{base}/scores") and is_complete(spark, f"{base}/model/metadata"):
-        scores = spark.read.parquet(f"{base}/scores")
+    base = job_folder(spark, data_dir, "searches", input_version(spark, data_dir, inputs.TABLES), name)
+    if not rebuild and (stored := finished_result(spark, base, "scores")):
+        scores = spark.read.parquet(f"{stored}/scores")
         best = scores.orderBy(F.desc(columns[-1]), "candidate").first().asDict()
-        return Search(scores, best, PipelineModel.load(f"{base}/model"))
+        return Search(scores, best, PipelineModel.load(f"{stored}/model"))
     metrics, best_index, model = run()
     rows = [tuple(c[k] for k in columns[:-1]) + (float(m),) for c, m in zip(candidates, metrics)]
     scores = spark.createDataFrame(rows, ", ".join(f"{k} {t}" for k, t in _column_types(columns)))
-    target = fresh_folder(spark, data_dir, "searches", name) if rebuild else base
-    try:
-        model.write().save(f"{target}/model")
-    except Exception:
-        target = fresh_folder(spark, data_dir, "searches", name)  # an unfinished earlier attempt is in the way
-        model.write().save(f"{target}/model")
+    target = next_result(spark, base)
+    model.write().save(f"{target}/model")
     stored = write_table(scores, f"{target}/scores")
     return Search(stored, candidates[best_index] | {columns[-1]: metrics[best_index]}, model)
 
@@ -177,12 +173,16 @@ def _report(scored: DataFrame) -> DataFrame:
 
 
 def model_folder(spark: SparkSession, data_dir: str, prefix: str, kind: str) -> str:
-    return job_folder(spark, data_dir, "models", f"{prefix}_{kind}")
+    return job_folder(spark, data_dir, "models", input_version(spark, data_dir, inputs.TABLES), f"{prefix}_{kind}")
 
 
-def _save_once(model: PipelineModel, path: str, spark: SparkSession) -> None:
-    if not is_complete(spark, f"{path}/metadata"):
-        model.write().save(path)
+def save_model(model: PipelineModel, base: str, spark: SparkSession) -> str:
+    """Store a model as the latest under ``base`` and return its folder. The
+    marker is written last, so a half-written model is never loaded."""
+    target = next_result(spark, base)
+    model.write().save(f"{target}/model")
+    write_table(spark.range(1), f"{target}/done")
+    return f"{target}/model"
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, prefix: str = "best") -> DataFrame:
@@ -192,7 +192,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, prefix: str = "best")
     _, test = split_tables(spark, data_dir)
     scored = MO.predictions(search.model, test, keep=["id", "label"])
     report = write_table(_report(scored), fresh_folder(spark, data_dir, "reports", "mlp"))
-    _save_once(search.model, model_folder(spark, data_dir, prefix, "mlp"), spark)
+    save_model(search.model, model_folder(spark, data_dir, prefix, "mlp"), spark)
     return report
 
 
@@ -202,7 +202,7 @@ def train_and_evaluate_forest(spark: SparkSession, data_dir: str, prefix: str =
     _, test = split_tables(spark, data_dir)
     scored = MO.predictions(search.model, test, keep=["id", "label"])
     report = write_table(_report(scored), fresh_folder(spark, data_dir, "reports", "forest"))
-    _save_once(search.model, model_folder(spark, data_dir, prefix, "forest"), spark)
+    save_model(search.model, model_folder(spark, data_dir, prefix, "forest"), spark)
     return report
 
 
@@ -261,18 +261,17 @@ def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model(spark: SparkSession, data_dir: str, prefix: str = "best") -> PipelineModel:
     """The perceptron stored by ``train_and_evaluate``; trained when absent."""
-    path = model_folder(spark, data_dir, prefix, "mlp")
-    if not is_complete(spark, f"{path}/metadata"):
+    base = model_folder(spark, data_dir, prefix, "mlp")
+    if not finished_result(spark, base, "done"):
         train_and_evaluate(spark, data_dir, prefix)
-    return PipelineModel.load(path)
+    return PipelineModel.load(f"{finished_result(spark, base, 'done')}/model")
 
 
 def model_save_load(spark: SparkSession, data_dir: str, prefix: str = "best") -> DataFrame:
-    """Save the winning fitted pipeline under ``prefix`` in a new folder, load
-    it back and compare its test predictions with the in-memory model's."""
+    """Save the winning fitted pipeline under ``prefix``, where scoring finds it,
+    load it back and compare its test predictions with the in-memory model's."""
     model = mlp_search(spark, data_dir).model
-    path = fresh_folder(spark, data_dir, "models", f"{prefix}_mlp_copies")
-    model.write().save(path)
+    path = save_model(model, model_folder(spark, data_dir, prefix, "mlp"), spark)
     loaded = PipelineModel.load(path)
     _, test = split_tables(spark, data_dir)
     test = test.persist()

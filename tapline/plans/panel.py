@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tapline.config import VOTE_COLUMNS
 from tapline.functions.columns import normalize_brand, recode_vote
 from tapline.operators import votes as V
-from tapline.operators.lookups import broadcast_if_small, require_unique_keys, resolve_names
+from tapline.operators.lookups import require_unique_keys, resolve_names
 from tapline.plans import inputs
 from tapline.sources.csv import read_csv, write_csv
-from tapline.sources.store import fresh_folder
+from tapline.sources.store import fresh_folder, write_table
 
 
 def merge_site_votes(spark: SparkSession, data_dir: str, csv_folder: str | None = None) -> DataFrame:
@@ -75,28 +75,32 @@ def normalize_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("flavor", normalize_brand(F.col("flavor")).alias("brand"), "responses")
 
 
-def brand_vocabulary(spark: SparkSession, data_dir: str, max_brands: int = 10_000) -> DataFrame:
+def brand_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct normalised brands over all responses (validated or not), with
     their 1-based position in code-point order and response counts."""
     merged = inputs.merged_votes(spark, data_dir)
     counted = merged.groupBy(normalize_brand(F.col("flavor")).alias("brand")).agg(
         F.count(F.lit(1)).alias("responses")
     )
-    return ranked_vocabulary(counted, "brand", max_brands)
+    return ranked_vocabulary(spark, data_dir, counted, "brand")
 
 
-def ranked_vocabulary(counted: DataFrame, key: str, max_size: int) -> DataFrame:
+def ranked_vocabulary(spark: SparkSession, data_dir: str, counted: DataFrame, key: str) -> DataFrame:
     """Add the 1-based code-point rank of ``key`` to an aggregated vocabulary.
 
-    A vocabulary becomes column names, so it is small by nature; the size is
-    checked before the ranking window (which runs in one task) is allowed.
+    The entries are stored in key ranges; a rank is the place within its range
+    plus the entries of the ranges before, so no task ranks the whole.
     """
-    n = counted.limit(max_size + 1).count()
-    if n > max_size:
-        raise ValueError(f"{key} vocabulary has more than {max_size} entries")
-    w = F.row_number().over(Window.orderBy(F.col(key)))
+    ranged = counted.repartitionByRange(F.col(key)).withColumn("_range", F.spark_partition_id())
+    stored = write_table(ranged, fresh_folder(spark, data_dir, "vocabularies", key))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(key))
     cols = [c for c in counted.columns if c != key]
-    return counted.select(key, w.cast("int").alias("position"), *cols)
+    placed = stored.withColumn("_place", place).join(offsets, "_range")
+    return placed.select(key, (F.col("_place") + F.col("_before")).cast("int").alias("position"), *cols)
 
 
 def resolve_rater_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +109,7 @@ def resolve_rater_names(spark: SparkSession, data_dir: str) -> DataFrame:
     names = merged.groupBy("reg_name").agg(F.count(F.lit(1)).alias("responses"))
     resolved = resolve_names(names, "reg_name", inputs.rater_aliases(spark, data_dir), "rater")
     weights = inputs.rater_weights(spark, data_dir).groupBy("rater").agg(F.count(F.lit(1)).alias("weight_rows"))
-    weights = broadcast_if_small(weights.withColumnRenamed("rater", "_w_rater"))
+    weights = weights.withColumnRenamed("rater", "_w_rater")
     joined = resolved.join(weights, resolved["rater"] == weights["_w_rater"], "left")
     return joined.select(
         "reg_name",

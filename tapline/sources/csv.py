@@ -11,10 +11,14 @@ read back as an empty string.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Stands for a quoted empty value while a file is read: a private-use character.
+EMPTY = "\ue000"
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -44,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Pinning matters: inference would turn a nine-digit batch number with
     leading zeros into an integer.
     """
-    return (
+    read = (
         spark.read.schema(schema)
         .options(**_COMMON)
         .option("multiLine", "true")
@@ -52,5 +56,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "false")
+        .option("emptyValue", EMPTY)
         .csv(path)
     )
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return read.withColumns({c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in texts})

@@ -13,8 +13,11 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 _LOCAL_FALLBACK: dict[int, str] = {}
@@ -67,6 +70,41 @@ def fresh_folder(spark: SparkSession, data_dir: str, *parts: str, root: str | No
     return job_folder(spark, data_dir, *parts, uuid.uuid4().hex, root=root)
 
 
+def input_version(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """Digest of the files behind the given tables: path, size and time of change.
+    Only the files' entries are read, not their content."""
+    paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.select("path", "length", F.unix_micros("modificationTime")).collect()
+    return hashlib.sha1(repr(sorted(map(tuple, found))).encode("utf-8")).hexdigest()[:12]
+
+
+def finished_result(spark: SparkSession, base: str, marker: str) -> str | None:
+    """The latest finished try under ``base``: a numbered folder in which
+    ``marker``, the table written last, is complete."""
+    found = None
+    for n in count():
+        if not exists(spark, f"{base}/try-{n}"):
+            return found
+        if is_complete(spark, f"{base}/try-{n}/{marker}"):
+            found = f"{base}/try-{n}"
+    return found
+
+
+def next_result(spark: SparkSession, base: str) -> str:
+    """Folder for the next try under ``base``. What an interrupted write has left
+    stays where it is and is never read."""
+    return next(f"{base}/try-{n}" for n in count() if not exists(spark, f"{base}/try-{n}"))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a finished write exists at ``path`` (its commit marker is there)."""
     try:

@@ -30,8 +30,10 @@ PIECES = regex.compile(
 )
 DOUBLE = [c + " " for c in map(chr, range(0x3001)) if regex.match(f"[{SPACE}]", c)]
 PUNCTUATION = string.punctuation
-# Words, and states, that a worker keeps before it starts anew.
-CACHED = 300_000
+# Words and states that a worker keeps. What comes first is what is frequent, so
+# later ones are worked out each time and nothing is thrown away.
+CACHED = 500_000
+STATES = 200_000
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -64,16 +66,15 @@ class Words(dict):
             return self.transducer.encode_pieces(" " + word)
         end = word[len(letters) :]
         if end not in self.ends:
+            ids = self.transducer.encode_piece(end)
             if len(self.ends) >= CACHED // 10:
-                self.ends = {"": b""}
-            self.ends[end] = self.transducer.encode_piece(end)
+                return self.transducer.encode_piece(" " + letters) + ids
+            self.ends[end] = ids
         return self.transducer.encode_piece(" " + letters) + self.ends[end]
 
     def __missing__(self, word: str) -> bytes:
         ids = self.encode(word)
-        if len(word) <= 64:
-            if len(self) >= CACHED:
-                self.clear()
+        if len(word) <= 64 and len(self) < CACHED:
             self[word] = ids
         return ids
 
@@ -91,11 +92,9 @@ class Transducer:
         self.begun = {token[:i] for token in ranks for i in range(1, len(token))}
         self.merged: dict[int, tuple[int, int] | None] = {}
         self.words = Words(self)
-        self.restart()
-
-    def restart(self) -> None:
         start = ((b"", None, ()),)
         self.states, self.numbers = [start], {start: 0}
+        self.places: dict[tuple, tuple] = {}  # each open place once, however many states have it
         self.rest = [b""]  # ids still to emit when a piece ends in a state
         self.moves: dict[int, int] = {}  # state * 256 + byte: next state * 2, plus 1 if ids are emitted
         self.sure: dict[int, bytes] = {}  # those ids
@@ -127,11 +126,10 @@ class Transducer:
             else:
                 return True
 
-    def move(self, step: int) -> int:
-        """The state after one more byte; notes the tokens that are now certain."""
-        state, byte = divmod(step, 256)
+    def advance(self, state: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
+        """The state after one more byte, and the tokens that are now certain."""
         places, here = [], None
-        for read, last, waiting in self.states[state]:
+        for read, last, waiting in state:
             read += bytes((byte,))
             token = self.ranks.get(read)
             if here is None and token is not None and self.fits(last, token):
@@ -142,31 +140,38 @@ class Transducer:
         sure = 0
         while all(len(p[2]) > sure and p[2][sure] == here[2][sure] for p in places):
             sure += 1
-        target = tuple((read, last, waiting[sure:]) for read, last, waiting in places)
-        if target not in self.numbers:
-            self.numbers[target] = len(self.states)
-            self.states.append(target)
-            self.rest.append(array("I", target[-1][2]).tobytes())
-        if sure:
-            self.sure[step] = array("I", here[2][:sure]).tobytes()
-        self.moves[step] = self.numbers[target] * 2 + (sure > 0)
-        return self.moves[step]
+        return tuple((read, last, waiting[sure:]) for read, last, waiting in places), here[2][:sure]
 
     def encode_piece(self, piece: str) -> bytes:
         """Token ids of one piece as little-endian unsigned 32-bit integers."""
-        if len(self.states) >= CACHED:
-            self.restart()
-        state, out, known = 0, [], self.moves.get
-        for byte in piece.encode():
+        state, out, known, text = 0, [], self.moves.get, piece.encode()
+        for i, byte in enumerate(text):
             step = state * 256 + byte
             to = known(step)
             if to is None:
-                to = self.move(step)
+                target, sure = self.advance(self.states[state], byte)
+                if target not in self.numbers:
+                    if len(self.states) >= STATES:
+                        return b"".join(out) + array("I", [*sure, *self.finish(target, text[i + 1 :])]).tobytes()
+                    target = tuple(self.places.setdefault(p, p) for p in target)
+                    self.numbers[target] = len(self.states)
+                    self.states.append(target)
+                    self.rest.append(array("I", target[-1][2]).tobytes())
+                if sure:
+                    self.sure[step] = array("I", sure).tobytes()
+                to = self.moves[step] = self.numbers[target] * 2 + bool(sure)
             if to & 1:
                 out.append(self.sure[step])
             state = to >> 1
         return b"".join(out) + self.rest[state] if out else self.rest[state]
 
+    def finish(self, state: tuple, text: bytes) -> Iterator[int]:
+        """Tokens of the rest of a piece, without keeping states."""
+        for byte in text:
+            state, sure = self.advance(state, byte)
+            yield from sure
+        yield from state[-1][2]
+
     def encode_pieces(self, text: str) -> bytes:
         return b"".join(map(self.encode_piece, PIECES.findall(text)))
 

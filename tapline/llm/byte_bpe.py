@@ -32,8 +32,8 @@ DOUBLE = [c + " " for c in map(chr, range(0x3001)) if regex.match(f"[{SPACE}]",
 PUNCTUATION = string.punctuation
 # Words and states that a worker keeps. What comes first is what is frequent, so
 # later ones are worked out each time and nothing is thrown away.
-CACHED = 500_000
-STATES = 200_000
+CACHED = 300_000
+STATES = 120_000
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:

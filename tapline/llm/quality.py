@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from tapline.llm.common import bucket_sums, collect_buckets, map_texts, store
 
 BUCKETS = 1 << 17
+# Standard deviations by which an n-gram's count in the target must differ from
+# the one expected to say anything.
+CLEAR = 3
 
 
 class WordHashes(dict):
@@ -37,9 +40,11 @@ def ngram_buckets(text: str | None, hashes: WordHashes) -> np.ndarray:
 
 def importance_model(docs: DataFrame, target_ids: DataFrame, max_targets: int = 20_000) -> np.ndarray:
     """Per bucket, the log of its probability in target texts over that in all
-    texts of ``docs`` (doc_id, text), with add-one smoothing on the raw side's
-    scale. All texts count towards the raw model. The target model learns from
-    at most ``max_targets`` of ``target_ids`` (doc_id), chosen by a hash."""
+    texts of ``docs`` (doc_id, text), with one added to both counts on the
+    target's scale. Buckets whose two counts differ by no more than chance get 0:
+    rare n-grams would otherwise favour the very texts learned from. All texts
+    count towards the raw model. The target model learns from at most
+    ``max_targets`` of ``target_ids`` (doc_id), chosen by a hash."""
     first = target_ids.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_targets)
     targets = docs.sparkSession.sparkContext.broadcast({r["doc_id"] for r in first.collect()})
 
@@ -56,10 +61,10 @@ def importance_model(docs: DataFrame, target_ids: DataFrame, max_targets: int =
         return add, lambda: counts
 
     counts = collect_buckets(bucket_sums(docs.select("doc_id", "text"), make), 2 * BUCKETS).reshape(2, BUCKETS)
-    raw, target = counts.sum(axis=0) + 1, counts[1]
-    raw /= raw.sum()
-    target = target + 0.5 * BUCKETS * raw
-    return np.log(target / target.sum()) - np.log(raw)
+    raw, target = counts.sum(axis=0), counts[1]
+    expected = raw * (target.sum() / max(1, raw.sum()))
+    clear = np.abs(target - expected) > CLEAR * np.sqrt(expected + 1)
+    return np.where(clear, np.log((target + 1) / (expected + 1)), 0.0)
 
 
 def gumbel(key: Column) -> Column:

@@ -174,6 +174,18 @@ def test_quality_prefers_what_resembles_the_target(spark):
     assert np.mean([r.kept for r in found if r.doc_id < 200 and r.doc_id % 4]) > 0.95
 
 
+def test_quality_notices_a_few_words_the_target_never_has(spark):
+    """Texts the model has not learned from, of rare words that differ from text to
+    text; every fourth holds a few insults (made up for the test)."""
+    rng = random.Random(4)
+    usual = "calm clear plain word order sense".split()
+    text = lambda i: [*rng.choices(usual, k=40), *(f"rare{rng.random()}" for _ in range(20)), *["oaf", "lout"] * (3 * (i % 4 == 0))]
+    docs = spark.createDataFrame([(i, " ".join(text(i))) for i in range(600)], "doc_id long, text string")
+    found = quality.resample_by_importance(docs, docs.where("doc_id < 300 AND doc_id % 4 > 0"), 0.75).where("doc_id >= 300").collect()
+    assert np.mean([r.kept for r in found if r.doc_id % 4]) > 0.95
+    assert np.mean([r.kept for r in found if r.doc_id % 4 == 0]) < 0.15
+
+
 def test_language_model_counts_and_beats_unigrams(docs):
     training = F.coalesce(F.col("doc_id") % 4 != 1, F.lit(False))
     found = language_model.score_texts(docs, training, share=1.0).collect()

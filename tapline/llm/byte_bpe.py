@@ -80,7 +80,7 @@ class Words(dict):
 
 
 class Transducer:
-    """Encodes pieces and decodes token ids for one vocabulary.
+    """Encodes pieces of text for one vocabulary.
 
     A state is a tuple of open places: the bytes read since the place, the token
     that ends there, and the tokens before it that are not emitted yet.
@@ -187,14 +187,15 @@ class Transducer:
         first, *rest = text.split(" ")
         return self.encode_pieces(first) + b"".join(map(self.words.__getitem__, rest))
 
-    def decode(self, ids: Iterable[int], at_once: int = 4096) -> Iterator[str]:
-        """Text of a stream of ids, in chunks. A character whose bytes lie in two
-        chunks is held back by the UTF-8 decoder's state until it is complete."""
-        utf8 = codecs.getincrementaldecoder("utf-8")("replace")
-        ids = iter(ids)
-        while chunk := [self.tokens[i] for _, i in zip(range(at_once), ids)]:
-            yield utf8.decode(b"".join(chunk))
-        yield utf8.decode(b"", final=True)
+
+def decode_ids(tokens: dict[int, bytes], ids: Iterable[int], at_once: int = 4096) -> Iterator[str]:
+    """Text of a stream of ids, in chunks. A character whose bytes lie in two
+    chunks is held back by the UTF-8 decoder's state until it is complete."""
+    utf8 = codecs.getincrementaldecoder("utf-8")("replace")
+    ids = iter(ids)
+    while chunk := [tokens[i] for _, i in zip(range(at_once), ids)]:
+        yield utf8.decode(b"".join(chunk))
+    yield utf8.decode(b"", final=True)
 
 
 @lru_cache(maxsize=2)
@@ -237,8 +238,8 @@ def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
     encoded = encoded.drop("decoded_text")
 
     def make():
-        decode = transducer(lines).decode
-        return lambda column: ([("".join(decode(array("I", ids or b"")))) for ids in column],)
+        tokens = {rank: token for token, rank in read_ranks(lines).items()}
+        return lambda column: (["".join(decode_ids(tokens, array("I", ids or b""))) for ids in column],)
 
     added = T.StructType().add("decoded_text", T.StringType())
     return map_texts(encoded, encoded.columns, make, added, read="token_ids")

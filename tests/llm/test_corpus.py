@@ -132,7 +132,7 @@ def test_tokens_equal_the_reference_encoder():
     for text in texts:
         ids = array("I", own.encode(text))
         assert ids.tolist() == known.encode_ordinary(text)
-        assert "".join(own.decode(ids, at_once=3)) == text
+        assert "".join(byte_bpe.decode_ids(own.tokens, ids, at_once=3)) == text
 
 
 def test_token_columns_round_trip(docs):

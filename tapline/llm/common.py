@@ -18,13 +18,22 @@ from tapline.sources.store import shared_folder, write_table
 # A word is a run of characters other than the space and the five control
 # characters from tab to carriage return. bytes.split() splits at the same ones.
 WORD = r"[^\x20\x09-\x0D]+"
+# Spark's setting to delete shuffle files at the end of a query.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to a new folder in the cluster's shared
     checkpoint folder and return the stored copy. Later stages then read files
-    that survive a lost executor, and nothing upstream is computed twice."""
-    return write_table(df, f"{shared_folder(df.sparkSession)}/tapline/llm/{name}-{uuid.uuid4().hex}")
+    that survive a lost executor, and nothing upstream is computed twice. The
+    shuffles behind the table have served their purpose and free their disk."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return write_table(df, f"{shared_folder(df.sparkSession)}/tapline/llm/{name}-{uuid.uuid4().hex}")
+    finally:
+        conf.set(FREE_SHUFFLES, before)
 
 
 def ascii_lower(text: Column) -> Column:

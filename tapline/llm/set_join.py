@@ -98,22 +98,31 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
 
 
 def sets_of(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, text_key, n_shingles, node (a hash of the set) and signatures."""
+    """doc_id, text_key, n_shingles, node (a hash of the set) and signatures. Of
+    equal sets that a task meets, only the first gets signatures."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, met = WordHashes(), {0}
+
+        def sign(node: int, members: np.ndarray) -> np.ndarray:
+            if node in met:
+                return np.empty(0, np.int64)
+            met.add(node)
+            return signatures(members, percent)
+
         for whole in batches:
             for at in range(0, whole.num_rows, 1024):
                 batch = whole.slice(at, 1024)
                 sets = [shingles(t.as_py(), n, hashes) for t in batch.column(2)]
-                signed = [signatures(s, percent) if len(s) else np.empty(0, np.int64) for s in sets]
+                nodes = [set_key(s) for s in sets]
+                signed = list(map(sign, nodes, sets))
                 ends = np.cumsum([0, *map(len, signed)])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0),
                         batch.column(1),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([set_key(s) for s in sets], pa.int64()),
+                        pa.array(nodes, pa.int64()),
                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(signed), pa.int64())),
                     ],
                     names=["doc_id", "text_key", "n_shingles", "node", "signatures"],
@@ -123,11 +132,11 @@ def sets_of(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, schema)
 
 
-def sketch(members: np.ndarray) -> bytes:
+def sketch(members: np.ndarray) -> np.ndarray:
     """Parities of the number of members per hash bucket. Two sketches never
     differ in more bits than the sets differ in members."""
     counts = np.bincount((mixed(members) >> np.uint64(20)).astype(np.int64) % SKETCH, minlength=SKETCH)
-    return np.packbits(counts & 1).tobytes()
+    return np.packbits(counts & 1).view(np.int64)
 
 
 def members_of(texts: DataFrame, n: int) -> DataFrame:
@@ -140,10 +149,10 @@ def members_of(texts: DataFrame, n: int) -> DataFrame:
                 sets = [shingles(t.as_py(), n, hashes) for t in whole.column(0).slice(at, 1024)]
                 ends = np.cumsum([0, *map(len, sets)])
                 members = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
-                arrays = [pa.array([set_key(s) for s in sets], pa.int64()), members, pa.array(map(sketch, sets), pa.binary())]
+                arrays = [pa.array([set_key(s) for s in sets], pa.int64()), members, pa.array(map(sketch, sets), pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(arrays, names=["node", "members", "sketch"])
 
-    return texts.select("text").mapInArrow(run, "node long, members array<long>, sketch binary")
+    return texts.select("text").mapInArrow(run, "node long, members array<long>, sketch array<long>")
 
 
 def close_pairs(rows: DataFrame, percent: int) -> DataFrame:
@@ -180,7 +189,7 @@ def close_pairs(rows: DataFrame, percent: int) -> DataFrame:
         held = None
         for batch in batches:
             new = [c.to_numpy(zero_copy_only=False) for c in batch.columns[:4]]
-            new.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(-1, SKETCH // 64))
+            new.append(batch.column(4).flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH // 64))
             held = new if held is None else [np.concatenate(x) for x in zip(held, new, strict=True)]
             if len(held[0]):
                 last = np.searchsorted(held[0], held[0][-1])  # this group may go on in the next batch
@@ -193,8 +202,20 @@ def close_pairs(rows: DataFrame, percent: int) -> DataFrame:
     return sorted_rows.mapInArrow(run, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def likely(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) without those that their sketches rule out."""
+    known = F.struct(F.size("members").alias("size"), "sketch")
+    left = members.select(F.col("node").alias("a"), known.alias("x"))
+    right = members.select(F.col("node").alias("b"), known.alias("y"))
+    differing = F.zip_with("x.sketch", "y.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+    near = F.lit(100 + percent) * apart <= F.lit(100 - percent) * (F.col("x.size") + F.col("y.size"))
+    return pairs.join(left, "a").join(right, "b").where(near).select("a", "b")
+
+
 def verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough."""
+    members = members.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
     left = members.select(F.col("node").alias("a"), F.col("members").alias("of_a"))
     right = members.select(F.col("node").alias("b"), F.col("members").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -228,8 +249,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     shared = dealt.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     buckets = store(dealt.join(shared.select("signature").hint("shuffle_hash"), "signature").distinct(), "signature-buckets")
     wanted = rows.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key")).select("text_key")
-    texts = docs.select("text").withColumn("text_key", F.xxhash64("text")).join(wanted.distinct().hint("shuffle_hash"), "text_key", "left_semi")
-    members = store(members_of(texts, n).dropDuplicates(["node"]), "set-members")
+    texts = docs.select("text").withColumn("text_key", F.xxhash64("text")).dropDuplicates(["text_key"])
+    members = store(members_of(texts.join(wanted.hint("shuffle_hash"), "text_key", "left_semi"), n), "set-members")
 
     links = None
     roots = buckets.sparkSession.createDataFrame([], "node long, root long")
@@ -250,10 +271,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
                 .groupBy(F.col("node").alias("a"))
                 .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
             )
+            pairs = likely(pairs, members, percent)
         else:
             sketches = members.select("node", F.size("members").cast("long").alias("size"), "sketch")
             pairs = close_pairs(open_rows.join(sketches, "node"), percent)
-        new = verified(pairs, members, percent)
+        new = verified(store(pairs, "likely-pairs"), members, percent)
         links = store(new if links is None else links.union(new), "links")
         roots = components(links)
     nodes = rows.select("node", "doc_id", "text_key", "n_shingles").join(roots, "node", "left")

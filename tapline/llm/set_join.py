@@ -73,10 +73,11 @@ def bands(size: int, percent: int) -> range:
 def signatures(members: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a set for all its bands.
 
-    There are ``spare`` parts more than the differences can spoil. A half
-    without members says little, and many unrelated sets share it; a set leaves
-    such signatures out when at most ``spare`` parts have one, since then another
-    part still shows the match.
+    Halves with few members say little, and many unrelated sets share them. The
+    set's own size bounds how many parts a similar set can spoil with two
+    differences or more. As many parts as are left over, but one, may do without
+    such signatures: the last still shows the match. Of two similar sets, the one
+    that asks for more members per half decides, since the other keeps those too.
     """
     found = []
     for band in bands(len(members), percent):
@@ -84,16 +85,17 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
         k = 2 * largest * (100 - percent) // (100 + percent)
         if not k:
             continue  # only equal sets are similar
-        spare = max(1, k // 20)
-        parts = k // 2 + 1 + spare
+        parts = k // 2 + 1 + max(1, k // 20)
+        partner = min(largest, 100 * len(members) // percent)
+        spoiled = (len(members) + partner) * (100 - percent) // (100 + percent) // 2
         own = mixed(members + np.uint64(band))
         half = (own % np.uint64(2 * parts)).astype(np.int64)
         sums = np.zeros(2 * parts, np.uint64)
         np.add.at(sums, half, mixed(own))
-        empty = np.bincount(half, minlength=2 * parts) == 0
-        keep = ~empty if empty.reshape(-1, 2).any(axis=1).sum() <= spare else np.ones(2 * parts, bool)
+        counts = np.bincount(half, minlength=2 * parts)
+        fewest = np.sort(counts.reshape(-1, 2).min(axis=1))[parts - spoiled - 1]
         place = np.arange(2 * parts, dtype=np.uint64) + np.uint64(band << 32)
-        found.append(mixed(sums + mixed(place))[keep])
+        found.append(mixed(sums + mixed(place))[counts >= fewest])
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 

@@ -44,8 +44,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its exact text."""
-    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, bpe_ranks()), bpe_ranks())
+    """Token ids of every document, and whether they decode to its exact text.
+    Ids are stored first, so that no core holds an encoder and a decoder at once."""
+    encoded = store(byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), bpe_ranks()), "token-ids")
+    decoded = byte_bpe.decode_tokens(encoded, bpe_ranks())
     exact = F.col("decoded_text") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", exact.alias("exact"))
 

@@ -9,7 +9,7 @@ by their ending, and what a word weighs within them is left to the caller.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -156,13 +156,20 @@ def score(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
 
 
 def train(w: Weights, texts: list[np.ndarray], rate: float = 0.01) -> Weights:
+    return train_chunks(w, [texts], rate)
+
+
+def train_chunks(w: Weights, chunks: Iterable[list[np.ndarray]], rate: float = 0.01) -> Weights:
     """One pass over whole texts with backpropagation truncated to a window; the
-    state is carried from window to window. Steps by Adam."""
+    state is carried from window to window. Steps by Adam, whose weights and
+    moments go on from chunk to chunk, so only one chunk is held at a time."""
     w = {k: v.copy() for k, v in w.items()}
     mean = {k: np.zeros_like(v) for k, v in w.items()}
     spread = {k: np.zeros_like(v) for k, v in w.items()}
     state, step = np.zeros((32, STATE), np.float32), 0
-    for before, after, _ in streams(texts, 32, 16):
+    for before, after, _ in (window for texts in chunks for window in streams(texts, 32, 16)):
+        if before.shape[1] > len(state):  # the next chunk, which starts with new texts
+            state = np.zeros((32, STATE), np.float32)
         states, kept = forward(w, before, state[: before.shape[1]])
         state = states[-1]
         grad = {k: np.zeros_like(v) for k, v in w.items()}

@@ -24,6 +24,8 @@ from tapline.llm.common import store, words_of
 END = b" "
 # Words whose counts are sent to every task; counts of the others are joined.
 KNOWN = 200_000
+# Tokens that a task holds at once while it trains.
+CHUNK = 1_000_000
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -92,22 +94,49 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(words, n, tail, int(total), int(distinct))
 
 
+def read_chunks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[list[np.ndarray]]:
+    """The symbols of the texts, in lists of about ``CHUNK`` tokens."""
+    texts, size = [], 0
+    for batch in batches:
+        for text in batch.column(0):
+            texts.append(vocabulary.read(text.as_py())[1])
+            size += len(texts[-1])
+            if size >= CHUNK:
+                yield texts
+                texts, size = [], 0
+    if texts:
+        yield texts
+
+
+def deal_texts(texts: DataFrame, share: float, per_task: int) -> DataFrame:
+    """``share`` of the texts, chosen by a hash, in partitions of about ``per_task``.
+    Copies of a text are chosen and dealt one by one."""
+    chosen = texts.where(F.pmod(F.xxhash64("doc_id", "text", F.lit(2)), F.lit(1000)) < int(share * 1000)).select("doc_id", "text")
+    tasks, key = max(1, math.ceil(chosen.count() / per_task)), F.xxhash64("doc_id", "text")
+    return chosen.repartition(tasks, key).sortWithinPartitions(key).select("text")
+
+
 def train_network(texts: DataFrame, vocabulary, share: float, per_task: int = 2000) -> network.Weights:
-    """Train on ``share`` of the texts, chosen by a hash, so on more of them as
-    the corpus grows. Every task learns from about ``per_task`` texts, starting
-    from the same weights, and the results are averaged by words read."""
+    """Train on ``share`` of the texts. Every task learns from its own, chunk by
+    chunk, starting from the same weights, and the results are averaged by words
+    read."""
     start = network.first_weights(vocabulary.value.symbol_counts)
-    chosen = texts.where(F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1000)) < int(share * 1000)).select("text")
-    tasks = max(1, math.ceil(chosen.count() / per_task))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = [vocabulary.value.read(t.as_py())[1] for b in batches for t in b.column(0)]
-        if read:
-            flat, size = network.pack(network.train(start, read)), sum(map(len, read))
+        size = 0
+
+        def counted():
+            nonlocal size
+            for chunk in read_chunks(batches, vocabulary.value):
+                size += sum(map(len, chunk))
+                yield chunk
+
+        flat = network.pack(network.train_chunks(start, counted()))
+        if size:
             arrays = [pa.array(np.arange(len(flat)), pa.int32()), pa.array(flat * float(size), pa.float64()), pa.array(np.full(len(flat), float(size)))]
             yield pa.RecordBatch.from_arrays(arrays, names=["at", "weight", "size"])
 
-    learned = chosen.repartition(tasks, F.xxhash64("text")).sortWithinPartitions(F.xxhash64("text")).mapInArrow(run, "at int, weight double, size double")
+    learned = deal_texts(texts, share, per_task).mapInArrow(run, "at int, weight double, size double")
     mean = learned.groupBy("at").agg((F.sum("weight") / F.sum("size")).alias("weight")).orderBy("at").toPandas()
     return network.unpack(mean["weight"].to_numpy()) if len(mean) else start
 

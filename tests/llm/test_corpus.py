@@ -11,6 +11,7 @@ from array import array
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -199,6 +200,25 @@ def test_language_model_counts_and_beats_unigrams(docs):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_copies_of_a_text_are_learned_from_in_many_tasks(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("the same words").alias("text"))
+    dealt = language_model.deal_texts(docs, share=1.0, per_task=50)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
+    assert 100 < language_model.deal_texts(docs, share=0.5, per_task=50).count() < 300
+
+
+def test_training_reads_bounded_chunks(monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK", 10)
+    known = language_model.Vocabulary([b"a", b"b"], np.array([5, 3]), np.zeros((gated_network.TAIL, 2)), 8, 2)
+    batch = pa.RecordBatch.from_arrays([pa.array(["a b a", None, "b"] * 20)], names=["text"])
+    chunks = list(language_model.read_chunks(iter([batch, batch]), known))
+    assert sum(map(len, chunks)) == 120 and max(sum(map(len, c)) for c in chunks) < 14
+    start = gated_network.first_weights(known.symbol_counts)
+    texts = [t for c in chunks for t in c]
+    assert gated_network.score(gated_network.train_chunks(start, iter(chunks)), texts).sum() > gated_network.score(start, texts).sum()
+
+
 def test_network_gradient():
     """A small step along the gradient raises the likelihood of what was read."""
     texts = [np.array([1, 2, 3, 2, 1, 1030, 0], np.int32), np.array([2, 2, 0], np.int32)] * 20

@@ -141,7 +141,7 @@ def train_network(texts: DataFrame, vocabulary, share: float, per_task: int = 20
     return network.unpack(mean["weight"].to_numpy()) if len(mean) else start
 
 
-def score_texts(docs: DataFrame, training: Column, share: float = 0.1) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, share: float = 1.0) -> DataFrame:
     """Score the whole text of every row of ``docs`` (doc_id, text).
 
     The rows for which ``training`` holds are learned from. A text is its words

@@ -208,6 +208,14 @@ def test_copies_of_a_text_are_learned_from_in_many_tasks(spark):
     assert 100 < language_model.deal_texts(docs, share=0.5, per_task=50).count() < 300
 
 
+def test_network_learns_from_all_training_texts_by_default(spark, monkeypatch):
+    shares = []
+    train = language_model.train_network
+    monkeypatch.setattr(language_model, "train_network", lambda texts, vocabulary, share: shares.append(share) or train(texts, vocabulary, share))
+    language_model.score_texts(spark.createDataFrame([(1, "a b"), (2, "b c")], "doc_id long, text string"), F.lit(True)).collect()
+    assert shares == [1.0]
+
+
 def test_training_reads_bounded_chunks(monkeypatch):
     monkeypatch.setattr(language_model, "CHUNK", 10)
     known = language_model.Vocabulary([b"a", b"b"], np.array([5, 3]), np.zeros((gated_network.TAIL, 2)), 8, 2)

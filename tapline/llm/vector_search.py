@@ -24,6 +24,8 @@ BLOCK = 16
 DOUBT = 3.0
 # Vectors that one task compares with the queries of a list.
 PART = 20_000
+# Queries that one task compares with such a part.
+QUERIES = 20_000
 
 
 @dataclass
@@ -122,14 +124,31 @@ def search_part(lists, k: int):
     return run
 
 
+def deal(asked: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of every comparison, by list, part and block: the queries of a
+    list are dealt into blocks and its vectors into parts, and every block meets
+    every part. ``asked`` has vec_id, embedding and the lists to look into;
+    ``index`` has vec_id, embedding and the list of each vector."""
+    probes = asked.select(F.col("vec_id").alias("query_id"), "embedding", F.explode("list").alias("list"))
+    # One row per list, of which there are at most an eighth of the sample.
+    groups = lambda rows, most, name: rows.groupBy("list").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
+    sizes = F.broadcast(store(groups(index, PART, "parts").join(groups(probes, QUERIES, "blocks"), "list"), "list-sizes"))
+    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    mine = lambda key, n: F.pmod(F.xxhash64(key), n).cast("int")
+    queries = probes.join(sizes, "list").select("list", numbers("parts").alias("part"), mine("query_id", "blocks").alias("block"), "query_id", "embedding")
+    vectors = index.join(sizes, "list").select("list", mine("vec_id", "parts").alias("part"), numbers("blocks").alias("block"), "vec_id", "embedding")
+    return queries, vectors
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probes: float = 0.65) -> DataFrame:
     """For every query row its ``k`` nearest other rows by cosine.
 
     ``vectors`` has vec_id and embedding; the rows for which ``is_query`` holds
     are the queries. Each query looks into the nearest lists, a share ``probes``
     of all: vectors without clusters need most of them for a recall above 0.9,
-    well clustered ones far fewer. Long lists are dealt into parts, so a vector that fills a third of
-    the table does not land in one task. Rows with a null, zero or non-finite
+    well clustered ones far fewer. Long lists and their queries are dealt out, so
+    neither a vector that fills a third of the table nor all queries land in one
+    task. Rows with a null, zero or non-finite
     embedding or a null vec_id take no part; ties go to the smaller vec_id; a
     repeated vec_id is one vector (one of its rows). Other columns are ignored.
 
@@ -157,15 +176,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probes:
                 yield frame.assign(list=lists.value.nearest(placed, probed).tolist())
 
     index = store(fine.mapInPandas(assign, "vec_id long, embedding array<double>, list int"), "vector-lists")
-    # One row per list, of which there are at most an eighth of the sample.
-    parts = store(index.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts")), "list-parts")
-    dealt = index.join(F.broadcast(parts), "list").select("list", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "embedding")
-    asked = fine.where(is_query).mapInPandas(probe, "vec_id long, embedding array<double>, list array<int>")
-    asked = (
-        asked.select(F.col("vec_id").alias("query_id"), "embedding", F.explode("list").alias("list"))
-        .join(F.broadcast(parts), "list")
-        .select("query_id", "embedding", "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    )
-    found = asked.groupBy("list", "part").cogroup(dealt.groupBy("list", "part")).applyInPandas(search_part(lists, k), result)
+    asked = store(fine.where(is_query).mapInPandas(probe, "vec_id long, embedding array<double>, list array<int>"), "vector-queries")
+    queries, dealt = deal(asked, index)
+    group = ["list", "part", "block"]
+    found = queries.groupBy(*group).cogroup(dealt.groupBy(*group)).applyInPandas(search_part(lists, k), result)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -253,6 +253,23 @@ def test_vector_search_recall_and_odd_rows(spark):
     assert hits >= 0.9 * 5 * len(got)
 
 
+def test_vector_search_bounds_both_sides_of_a_comparison(spark, monkeypatch):
+    """Small groups find what large ones find."""
+    rng = np.random.default_rng(6)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 16)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    find = lambda: sorted(map(tuple, vector_search.nearest_neighbours(vectors, F.col("vec_id") % 2 == 0, probes=1.0).collect()))
+    whole = find()
+    monkeypatch.setattr(vector_search, "PART", 40)
+    monkeypatch.setattr(vector_search, "QUERIES", 40)
+    one_list = [vectors.withColumn("list", F.array(F.lit(0))).where("vec_id % 2 = 0"), vectors.withColumn("list", F.lit(0))]
+    for side, copies in zip(vector_search.deal(*one_list), (15 * 300, 8 * 600), strict=True):
+        sizes = [r["count"] for r in side.groupBy("list", "part", "block").count().collect()]
+        assert len(sizes) == 15 * 8 and sum(sizes) == copies and max(sizes) < 80
+    dealt = find()
+    assert len(whole) == 5 * 300 and [r[:3] for r in dealt] == [r[:3] for r in whole]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

@@ -1,40 +1,53 @@
 """Repeated passages: overlapping windows of three lines.
 
-Three consecutive lines hash to one window. Windows seen before, anywhere in
-the corpus, mark their lines, and the marked lines of overlapping windows merge
-into the passage that is removed. The first occurrence always stays, so every
-line of the corpus survives somewhere.
+A line ends at a line break or with a sentence, so passages inside long lines
+are found too. Three consecutive lines hash to one window. Windows seen before,
+anywhere in the corpus, mark their lines, and the marked lines of overlapping
+windows merge into the passage that is removed. The first occurrence always
+stays, so every line of the corpus survives somewhere.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.llm.common import content_key, store
 
 WINDOW = 3
+# Where a line ends: after a line break, or after a full stop, exclamation or
+# question mark and a space. A single character before the mark ends no line, as
+# it is an initial or the number of an item.
+ENDS = r"(?<=[\n。！？])|(?<=[^\s.!?]{2}[.!?] )"
+
+
+def split_lines(text: Column) -> Column:
+    """The lines of a text with what separates them: joined, they are the text."""
+    return F.split(text, ENDS)
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
     """One row per window: hashes of its lines, the document, first and last
     line. Blank lines are passed over and white space at the ends ignored."""
-    lines = F.filter(
-        F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line"))),
-        lambda x: x["line"] != "",
+    trimmed = F.transform(split_lines(F.col("text")), lambda line, i: F.struct(i.alias("at"), F.trim(line, F.lit(" \n")).alias("line")))
+    hashed = F.transform(
+        F.filter(trimmed, lambda x: x["line"] != ""),
+        lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("h1"), F.hash(x["line"]).alias("h2")),
     )
-    places = F.sequence(F.lit(1), F.size("lines") - (WINDOW - 1))
-    taken = F.transform(places, lambda i: F.slice("lines", i, WINDOW))
+    # Without a lambda over the lines and with explode_outer(), so that Spark does not
+    # copy the splitting of the text into further expressions.
+    taken = F.arrays_zip(*(F.slice("lines", i + 1, 1 << 30) for i in range(WINDOW)))
+    line = [F.col("w")[str(i)] for i in range(WINDOW)]
     return (
-        docs.select("doc_id", "_k1", "_k2", lines.alias("lines"))
-        .where(F.size("lines") >= WINDOW)
-        .select("doc_id", "_k1", "_k2", F.explode(taken).alias("w"))
+        docs.select("doc_id", "_k1", "_k2", hashed.alias("lines"))
+        .select("doc_id", "_k1", "_k2", F.explode_outer(taken).alias("w"))
+        .where(line[-1].isNotNull())
         .select(
             "doc_id", "_k1", "_k2",
-            F.xxhash64("w.line").alias("h1"),
-            F.hash("w.line").alias("h2"),
-            F.col("w")[0]["at"].alias("start"),
-            F.col("w")[WINDOW - 1]["at"].alias("end"),
+            F.xxhash64(*(x["h1"] for x in line)).alias("h1"),
+            F.hash(*(x["h2"] for x in line)).alias("h2"),
+            line[0]["at"].alias("start"),
+            line[-1]["at"].alias("end"),
         )
     )
 
@@ -46,18 +59,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     first), then the earliest line. Rows equal in doc_id and text count as one
     document and are treated alike. Null texts, empty texts and texts of fewer
     than three lines stay as they are, as do all other columns; a text that
-    repeats others throughout becomes empty. ``removed_lines`` holds line
-    numbers from 0.
+    repeats others throughout becomes empty. ``removed_lines`` holds the numbers,
+    from 0, of lines as ``split_lines`` makes them.
     """
     k1, k2 = content_key(F.col("doc_id"), F.col("text"))
     docs = docs.withColumns({"_k1": k1, "_k2": k2})
     windows = store(line_windows(docs), "line-windows")
     place = F.struct("doc_id", "_k1", "_k2", "start")
-    first = (
+    first = store(
         windows.groupBy("h1", "h2")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where(~F.col("first").eqNullSafe(F.col("last")))
-        .drop("last")
+        .drop("last"),
+        "repeated-windows",
     )
     removed = (
         windows.join(first, ["h1", "h2"])
@@ -66,13 +80,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .groupBy("_k1", "_k2")
         .agg(F.sort_array(F.collect_set("at")).alias("removed_lines"))
     )
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
-    kept = F.transform(left, lambda i: F.get("_lines", i))
+    lines = split_lines(F.col("text"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed_lines"))
+    kept = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "")
+    # What separated the last line left from a passage at the end goes with it.
+    at_end = F.array_contains("removed_lines", F.size("_lines") - 1)
+    kept = F.when(at_end, F.regexp_replace(kept, r"[\n ]\z", "")).otherwise(kept)
     return (
         docs.join(removed, ["_k1", "_k2"], "left")
         .withColumn("_lines", F.when(F.col("removed_lines").isNotNull(), lines))
-        .withColumn("text", F.when(F.col("removed_lines").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text")))
+        .withColumn("text", F.when(F.col("removed_lines").isNotNull(), kept).otherwise(F.col("text")))
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
         .drop("_k1", "_k2", "_lines")
     )

@@ -111,6 +111,15 @@ def test_repeated_passages_go_but_every_line_survives(spark):
     assert found == {1: (rows[0][1], []), 2: ("own b", [0, 1, 2, 3]), 3: (rows[2][1], []), 4: (None, []), 5: ("", [])}
 
 
+def test_repeated_passages_inside_lines_go(spark):
+    """The passage fills part of one line, or is broken into several."""
+    passage = "The first shared sentence. Is this the second one? The third follows J. R. R. Stone!"
+    rows = [(1, f"Something of its own. {passage} And an end."), (2, f"Other words begin here. {passage}"), (3, passage.replace("? ", "?\n") + "\n\nIts own  end. \n")]
+    rows += [(4, "Written by J. R. R. Stone."), (5, "Read by J. R. R. Stone."), (6, "一二三。四五六！七八九？"), (7, "十。一二三。四五六！七八九？")]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(rows) | {2: "Other words begin here.", 3: "\nIts own  end. \n", 7: "十。"}
+
+
 def test_mix_meets_targets(docs):
     sized = docs.withColumn("size", word_count(F.col("text")))
     rows = mixing.mix_sources(sized, F.xxhash64("doc_id", "text")).collect()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tapline
-from tapline.llm import byte_bpe, exact_dedup, language_id, language_model, line_dedup, mixing, personal_data, quality, set_join, vector_search
+from tapline.llm import byte_bpe, circulant_minhash, exact_dedup, language_id, language_model, line_dedup, mixing, personal_data, quality, set_join, vector_search
 from tapline.llm.common import in_share, store, word_count
 from tapline.sources.tables import table_path
 
@@ -106,3 +106,10 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share nine tenths of their word triples."""
     return set_join.near_duplicates(documents(spark, data_dir), n=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of near copies (85 % of their word triples in common), and the row of
+    each that stays."""
+    found = circulant_minhash.near_duplicates(documents(spark, data_dir), n=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

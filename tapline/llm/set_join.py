@@ -10,58 +10,16 @@ makes a candidate: links are decided on the sets themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapline.llm.common import store, words_of
-from tapline.llm.components import components
+from tapline.llm.similar_sets import mixed, similar_texts
 
 # Upper end of a size band over its lower end.
 BAND = 1.5
-# Members of a bucket that are compared in one block.
-BLOCK = 5000
 # Bits of the sketches by which unlike sets are told apart.
 SKETCH = 1024
-MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-class WordHashes(dict):
-    """64-bit hashes of words, kept for words met before."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * MIX
-    return x ^ (x >> np.uint64(29))
-
-
-def shingles(text: str | None, n: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct n-grams of words of a whole text; with
-    fewer words the whole sequence is the only one, without words there is none."""
-    words = words_of(text)
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    if not len(h):
-        return h
-    n = min(n, len(h))
-    gram = np.full(len(h) - n + 1, n, np.uint64)
-    for i in range(n):
-        gram = mixed(gram * np.uint64(31) + h[i : len(h) - n + 1 + i])
-    return np.unique(gram)
-
-
-def set_key(members: np.ndarray) -> int:
-    """A hash that stands for a whole set."""
-    return int(mixed(mixed(members).sum(keepdims=True) + np.uint64(len(members))).view(np.int64)[0]) if len(members) else 0
 
 
 def bands(size: int, percent: int) -> range:
@@ -99,41 +57,6 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
 
 
-def sets_of(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, text_key, n_shingles, node (a hash of the set) and signatures. Of
-    equal sets that a task meets, only the first gets signatures."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, met = WordHashes(), {0}
-
-        def sign(node: int, members: np.ndarray) -> np.ndarray:
-            if node in met:
-                return np.empty(0, np.int64)
-            met.add(node)
-            return signatures(members, percent)
-
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1024):
-                batch = whole.slice(at, 1024)
-                sets = [shingles(t.as_py(), n, hashes) for t in batch.column(2)]
-                nodes = [set_key(s) for s in sets]
-                signed = list(map(sign, nodes, sets))
-                ends = np.cumsum([0, *map(len, signed)])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0),
-                        batch.column(1),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(nodes, pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(signed), pa.int64())),
-                    ],
-                    names=["doc_id", "text_key", "n_shingles", "node", "signatures"],
-                )
-
-    schema = "doc_id long, text_key long, n_shingles long, node long, signatures array<long>"
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, schema)
-
-
 def sketch(members: np.ndarray) -> np.ndarray:
     """Parities of the number of members per hash bucket. Two sketches never
     differ in more bits than the sets differ in members."""
@@ -141,157 +64,18 @@ def sketch(members: np.ndarray) -> np.ndarray:
     return np.packbits(counts & 1).view(np.int64)
 
 
-def members_of(texts: DataFrame, n: int) -> DataFrame:
-    """node, its members and their sketch, from text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1024):
-                sets = [shingles(t.as_py(), n, hashes) for t in whole.column(0).slice(at, 1024)]
-                ends = np.cumsum([0, *map(len, sets)])
-                members = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
-                arrays = [pa.array([set_key(s) for s in sets], pa.int64()), members, pa.array(map(sketch, sets), pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(arrays, names=["node", "members", "sketch"])
-
-    return texts.select("text").mapInArrow(run, "node long, members array<long>, sketch array<long>")
-
-
-def close_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) within a bucket that are not connected yet and, by size and
-    sketch, may be similar enough. None that is similar is left out.
-
-    ``rows`` has signature, node, root, size and sketch. Buckets are cut into
-    blocks and every two blocks meet in a group of their own, so a task holds a
-    bounded number of rows however large a bucket is.
-    """
-    blocks = rows.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    meet = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = rows.join(blocks, "signature").withColumn("mine", mine).withColumn("other", meet)
-    group = F.xxhash64("signature", F.least("mine", "other"), F.greatest("mine", "other")).alias("group")
-
-    def compare(group, node, root, size, bits):
-        at = np.arange(len(group))
-        for step in range(1, len(group)):
-            at = at[: np.searchsorted(at, len(group) - step)]
-            at = at[group[at] == group[at + step]]
-            if not len(at):
-                return
-            to = at + step
-            small, large = np.minimum(size[at], size[to]), np.maximum(size[at], size[to])
-            maybe = (root[at] != root[to]) & (100 * small >= percent * large)
-            a, b = at[maybe], to[maybe]
-            apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
-            near = (100 + percent) * apart <= (100 - percent) * (size[a] + size[b])
-            if near.any():
-                yield pa.RecordBatch.from_arrays([pa.array(node[a[near]]), pa.array(node[b[near]])], names=["a", "b"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            new = [c.to_numpy(zero_copy_only=False) for c in batch.columns[:4]]
-            new.append(batch.column(4).flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH // 64))
-            held = new if held is None else [np.concatenate(x) for x in zip(held, new, strict=True)]
-            if len(held[0]):
-                last = np.searchsorted(held[0], held[0][-1])  # this group may go on in the next batch
-                yield from compare(*[x[:last] for x in held])
-                held = [x[last:] for x in held]
-        if held is not None:
-            yield from compare(*held)
-
-    sorted_rows = dealt.select(group, "node", "root", "size", "sketch").repartition(F.col("group")).sortWithinPartitions("group")
-    return sorted_rows.mapInArrow(run, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def likely(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b) without those that their sketches rule out."""
-    known = F.struct(F.size("members").alias("size"), "sketch")
-    left = members.select(F.col("node").alias("a"), known.alias("x"))
-    right = members.select(F.col("node").alias("b"), known.alias("y"))
-    differing = F.zip_with("x.sketch", "y.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
-    near = F.lit(100 + percent) * apart <= F.lit(100 - percent) * (F.col("x.size") + F.col("y.size"))
-    return pairs.join(left, "a").join(right, "b").where(near).select("a", "b")
-
-
-def verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar enough."""
-    members = members.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
-    left = members.select(F.col("node").alias("a"), F.col("members").alias("of_a"))
-    right = members.select(F.col("node").alias("b"), F.col("members").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - F.col("both")
-    joined = pairs.join(left, "a").join(right, "b").withColumn("both", both)
-    return joined.where(F.lit(100) * F.col("both") >= F.lit(percent) * union).select("a", "b")
-
-
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The similarity class of every row of ``docs`` (doc_id, text).
-
-    Two texts are linked when their sets of word n-grams (A-Z in lower case)
-    share at least ``percent`` hundredths of their union. Null texts and texts
-    without words have no n-grams and no links. Equal sets are handled as one,
-    so copies cost nothing and a repeated row joins its twin. A class of which
-    no row has a doc_id gets null.
+    """The similarity class of every row of ``docs`` (doc_id, text): see
+    ``similar_texts`` for links, odd rows and the columns returned. No link is
+    missed: similar sets always share a signature, and sketches only rule out
+    what cannot be similar."""
 
-    Links are found in steps that avoid comparing everybody within large
-    groups. First each set is compared with the one it shares most signatures
-    with among the smallest of its buckets, twice with different orders. Then
-    whatever shares a signature but is not connected yet is compared pair by
-    pair on sketches that only rule out what cannot be similar, so no link
-    between classes is missed.
-
-    Returns doc_id, text_key (xxhash64 of the text), n_shingles, component_id
-    (smallest doc_id of the class) and stays (whether this is that row).
-    """
-    rows = store(sets_of(docs, n, percent), "shingle-sets")
-    signed = rows.select("node", F.explode("signatures").alias("signature"))
-    dealt = signed.repartition(F.col("signature"))
-    shared = dealt.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    buckets = store(dealt.join(shared.select("signature").hint("shuffle_hash"), "signature").distinct(), "signature-buckets")
-    wanted = rows.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key")).select("text_key")
-    texts = docs.select("text").withColumn("text_key", F.xxhash64("text")).dropDuplicates(["text_key"])
-    members = store(members_of(texts.join(wanted.hint("shuffle_hash"), "text_key", "left_semi"), n), "set-members")
+    def alike(bits: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        apart = np.bitwise_count(others ^ bits).sum(axis=1, dtype=np.int64)
+        fits = 100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)
+        return fits & ((100 + percent) * apart <= (100 - percent) * (size + sizes))
 
-    links = None
-    roots = buckets.sparkSession.createDataFrame([], "node long, root long")
-    for turn in (1, 2, 3):
-        placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        unsettled = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("signature")
-        open_rows = store(placed.join(unsettled, "signature"), "open-buckets")
-        if open_rows.isEmpty():
-            break
-        if turn < 3:
-            order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "root")
-            hubs = open_rows.groupBy("signature").agg(F.min(order).alias("hub"))
-            pairs = (
-                open_rows.join(hubs, "signature")
-                .where("root <> hub.root")
-                .groupBy("node", F.col("hub.node").alias("b"))
-                .count()
-                .groupBy(F.col("node").alias("a"))
-                .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-            )
-            pairs = likely(pairs, members, percent)
-        else:
-            sketches = members.select("node", F.size("members").cast("long").alias("size"), "sketch")
-            pairs = close_pairs(open_rows.join(sketches, "node"), percent)
-        new = verified(store(pairs, "likely-pairs"), members, percent)
-        links = store(new if links is None else links.union(new), "links")
-        roots = components(links)
-    nodes = rows.select("node", "doc_id", "text_key", "n_shingles").join(roots, "node", "left")
-    # Without n-grams a row is a class of its own.
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    nodes = nodes.withColumn("root", F.coalesce("root", "node"))
-    classes = nodes.where("n_shingles > 0").groupBy("root").agg(F.min(row).alias("first"))
-    return nodes.join(classes, "root", "left").select(
-        "doc_id",
-        "text_key",
-        "n_shingles",
-        F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
-        (F.col("first").isNull() | (F.col("first") == row)).alias("stays"),
-    )
+    return similar_texts(docs, n, percent, lambda members: signatures(members, percent), sketch, alike)
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

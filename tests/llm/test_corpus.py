@@ -16,7 +16,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tapline.llm import byte_bpe, exact_dedup, gated_network, language_id, language_model, line_dedup, mixing, personal_data, quality, set_join, vector_search
+from tapline.llm import byte_bpe, circulant_minhash, exact_dedup, gated_network, language_id, language_model, line_dedup, mixing, personal_data, quality, set_join, similar_sets, vector_search
 from tapline.llm.common import word_count
 from tapline.llm.components import components
 
@@ -69,9 +69,13 @@ def test_components_match_union_find(spark):
     assert found == {x: find(x) for x in root if find(x) != x}
 
 
-@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
-def test_near_duplicates_match_all_pairs(spark, n, percent):
-    """Edited copies on both sides of the threshold, and odd rows."""
+@pytest.mark.parametrize("members", [similar_sets.MEMBERS, 3000])
+@pytest.mark.parametrize(("join", "n", "percent"), [(set_join, 3, 90), (set_join, 5, 80), (circulant_minhash, 3, 85)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, join, n, percent, members):
+    """Edited copies on both sides of the threshold, and odd rows; also with
+    clusters that are cut into blocks."""
+    monkeypatch.setattr(similar_sets, "MEMBERS", members)
+    monkeypatch.setattr(similar_sets, "SKETCHES", members // 300)
     rng = random.Random(n)
     rows = []
     for base in range(6):
@@ -98,8 +102,10 @@ def test_near_duplicates_match_all_pairs(spark, n, percent):
                     label[i] = label[j] = min(label[i], label[j])
                     changed = True
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = set_join.near_duplicates(docs, n, percent).collect()
+    found = join.near_duplicates(docs, n, percent).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == Counter((i, len(s), x) for (i, _), s, x in zip(rows, sets, label, strict=True))
+    if join is circulant_minhash:
+        return
     left = set_join.drop_near_duplicates(docs, n, percent).collect()
     assert sorted(r.doc_id for r in left) == sorted({x if s else i for (i, _), s, x in zip(rows, sets, label, strict=True)})
 
@@ -285,6 +291,7 @@ def test_empty_tables_give_empty_results(spark):
     results = [
         exact_dedup.exact_duplicates(none),
         set_join.near_duplicates(none),
+        circulant_minhash.near_duplicates(none),
         line_dedup.remove_repeated_passages(none),
         mixing.mix_sources(none.withColumn("size", word_count(F.col("text"))), F.xxhash64("doc_id")),
         byte_bpe.encode_texts(none, path),

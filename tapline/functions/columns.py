@@ -62,3 +62,8 @@ def portable_hash(seed: int | str, key: Column) -> Column:
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+
+
+def utc_date(at: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86_400).cast("int"))

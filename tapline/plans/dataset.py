@@ -20,6 +20,8 @@ from tapline.functions.names import column_range, indicator_column_name
 from tapline.operators import measurements as M
 from tapline.operators import votes as V
 from tapline.plans import inputs
+from tapline.sources import exports, tables
+from tapline.sources.csv import read_csv, write_csv
 from tapline.sources.store import finished_result, fresh_folder, input_version, job_folder, next_result, write_table
 
 
@@ -35,13 +37,13 @@ def feature_names() -> list[str]:
     return component_names() + brand_names()
 
 
-def vote_side(spark: SparkSession, data_dir: str, with_means: bool = False) -> DataFrame:
-    """Per batch over validated, weighted votes: brand indicators, the verdict
-    columns and, when asked, the mean of each recoded vote."""
-    votes = inputs.clean_votes(spark, data_dir)
+def vote_side(votes: DataFrame, weights: DataFrame, with_means: bool = False) -> DataFrame:
+    """Per batch over the validated ones of clean ``votes``, with rater ``weights``:
+    brand indicators, the verdict columns and, when asked, the mean of each
+    recoded vote."""
     brands = brand_names()
     picked = V.validated(votes).select("id", "rater", *VOTE_COLUMNS, *brands, V.passes().alias("passes"))
-    weighted = V.attach_weights(picked, inputs.rater_weights(spark, data_dir))
+    weighted = V.attach_weights(picked, weights)
     w = F.col("weight")
     aggs = [F.max(F.col(b)).alias(b) for b in brands] + [
         F.count(F.lit(1)).alias("rows"),
@@ -57,18 +59,24 @@ def vote_side(spark: SparkSession, data_dir: str, with_means: bool = False) -> D
     return verdict.select("id", *brands, *extra, "score", "passed", "label")
 
 
-def build_batch_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy batch table: id, component readings, brand indicators, label."""
-    wide = M.wide_first_readings(inputs.lab_results(spark, data_dir))
-    votes = vote_side(spark, data_dir)
-    joined = wide.join(votes, "id", "inner")
+def labelled_batches(readings: DataFrame, votes: DataFrame, weights: DataFrame) -> DataFrame:
+    """Lazy batch table of lab ``readings`` and clean ``votes``: id, component
+    readings, brand indicators, label."""
+    joined = M.wide_first_readings(readings).join(vote_side(votes, weights), "id", "inner")
     return joined.select("id", *component_names(), *brand_names(), F.col("label").cast("int"))
 
 
+def build_batch_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lazy batch table of a data folder."""
+    return labelled_batches(
+        inputs.lab_results(spark, data_dir), inputs.clean_votes(spark, data_dir), inputs.rater_weights(spark, data_dir)
+    )
+
+
 def build_multi_target_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lazy batch table with one mean vote per modality instead of a label."""
     wide = M.wide_first_readings(inputs.lab_results(spark, data_dir))
-    votes = vote_side(spark, data_dir, with_means=True)
+    votes = vote_side(inputs.clean_votes(spark, data_dir), inputs.rater_weights(spark, data_dir), with_means=True)
     joined = wide.join(votes, "id", "inner")
     return joined.select("id", *component_names(), *brand_names(), *VOTE_COLUMNS)
 
@@ -79,6 +87,23 @@ def batch_dataset(spark: SparkSession, data_dir: str, target: str | None = None)
     return write_table(build_batch_dataset(spark, data_dir), path)
 
 
+def dataset_from_csv_exports(spark: SparkSession, data_dir: str, lab_export: str, panel_exports: dict[str, str]) -> DataFrame:
+    """The labelled batch table, stored, straight from the plants' CSV exports.
+
+    ``lab_export`` and ``panel_exports`` (by site) are files or folders of
+    files; the rater lookups are tables in ``data_dir``. The merged votes are
+    kept as headered CSV, the interchange file other teams read, and the votes
+    are cleaned from that file, so it is known to hold all they need.
+    """
+    readings = tables.normalize_lab_results(exports.read_lab_export(spark, lab_export))
+    merged = V.merge_site_exports([(site, exports.read_panel_export(spark, path)) for site, path in panel_exports.items()])
+    interchange = fresh_folder(spark, data_dir, "merged_votes_csv")
+    write_csv(merged, interchange)
+    votes = V.clean_votes(read_csv(spark, interchange, merged.schema), inputs.rater_aliases(spark, data_dir))
+    table = labelled_batches(readings, votes, inputs.rater_weights(spark, data_dir))
+    return write_table(table, fresh_folder(spark, data_dir, "batch_dataset"))
+
+
 def batch_dataset_multi_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch table with the five mean votes as targets."""
     return build_multi_target_dataset(spark, data_dir)

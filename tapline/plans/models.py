@@ -13,6 +13,7 @@ of searching again.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -21,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.config import SPLIT_SEED, TEST_FRACTION
+from tapline.functions.columns import utc_date
 from tapline.operators import measurements as M
 from tapline.operators import metrics as ME
 from tapline.operators import models as MO
 from tapline.operators import sampling as S
 from tapline.operators import votes as V
 from tapline.operators.features import scale_and_fill
+from tapline.operators.running import running_totals
 from tapline.plans import inputs
 from tapline.plans.dataset import brand_names, component_names, feature_names, materialize_dataset
 from tapline.sources.store import finished_result, fresh_folder, input_version, job_folder, next_result, write_table
@@ -173,7 +176,9 @@ def _report(scored: DataFrame) -> DataFrame:
 
 
 def model_folder(spark: SparkSession, data_dir: str, prefix: str, kind: str) -> str:
-    return job_folder(spark, data_dir, "models", input_version(spark, data_dir, inputs.TABLES), f"{prefix}_{kind}")
+    """Where the models saved under ``prefix`` lie. New input does not move it: a
+    saved model goes on scoring until another one is trained."""
+    return job_folder(spark, data_dir, "models", f"{prefix}_{kind}")
 
 
 def save_model(model: PipelineModel, base: str, spark: SparkSession) -> str:
@@ -259,12 +264,17 @@ def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_single(spark, data_dir, pipeline)
 
 
-def saved_model(spark: SparkSession, data_dir: str, prefix: str = "best") -> PipelineModel:
-    """The perceptron stored by ``train_and_evaluate``; trained when absent."""
+def saved_model_path(spark: SparkSession, data_dir: str, prefix: str = "best") -> str:
+    """Folder of the perceptron last stored by ``train_and_evaluate``; trained when
+    there is none."""
     base = model_folder(spark, data_dir, prefix, "mlp")
     if not finished_result(spark, base, "done"):
         train_and_evaluate(spark, data_dir, prefix)
-    return PipelineModel.load(f"{finished_result(spark, base, 'done')}/model")
+    return f"{finished_result(spark, base, 'done')}/model"
+
+
+def saved_model(spark: SparkSession, data_dir: str, prefix: str = "best") -> PipelineModel:
+    return PipelineModel.load(saved_model_path(spark, data_dir, prefix))
 
 
 def model_save_load(spark: SparkSession, data_dir: str, prefix: str = "best") -> DataFrame:
@@ -286,12 +296,9 @@ def model_save_load(spark: SparkSession, data_dir: str, prefix: str = "best") ->
     )
 
 
-def scoring_features(spark: SparkSession, data_dir: str, wide: DataFrame | None = None) -> DataFrame:
+def scoring_features(wide: DataFrame, brands: DataFrame) -> DataFrame:
     """Feature rows for every measured batch, tasted or not: first readings
     plus brand indicators (0 for a batch without validated votes)."""
-    if wide is None:
-        wide = M.wide_first_readings(inputs.lab_results(spark, data_dir))
-    brands = V.brand_rollup(inputs.clean_votes(spark, data_dir))
     joined = wide.join(brands, "id", "left")
     return joined.select(
         "id", *component_names(), *[F.coalesce(F.col(b), F.lit(0)).alias(b) for b in brand_names()]
@@ -302,5 +309,59 @@ def score_batches(spark: SparkSession, data_dir: str, prefix: str = "best") -> D
     """Predict every measured batch with the stored model and store the
     predictions as a table."""
     model = saved_model(spark, data_dir, prefix)
-    scored = MO.predictions(model, scoring_features(spark, data_dir))
+    wide = M.wide_first_readings(inputs.lab_results(spark, data_dir))
+    scored = MO.predictions(model, scoring_features(wide, V.brand_rollup(inputs.clean_votes(spark, data_dir))))
     return write_table(scored, fresh_folder(spark, data_dir, "predictions"))
+
+
+def alarm_threshold_curve(spark: SparkSession, data_dir: str, prefix: str = "best") -> DataFrame:
+    """Alarms, caught failures and their ratios at every probability from which the
+    saved model might call a batch of the holdout a failure.
+
+    Rows with equal probability are counted together before they are ordered, so
+    a cut never separates them.
+    """
+    _, test = split_tables(spark, data_dir)
+    scored = MO.predictions(saved_model(spark, data_dir, prefix), test, keep=["id", "label"])
+    cuts = scored.groupBy(F.col("probability").alias("cut")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("label").cast("long").alias("failures")
+    )
+    folder = fresh_folder(spark, data_dir, "alarm_cuts")
+    curve = running_totals(cuts, [], "cut", {"rows": "alarms", "failures": "caught"}, folder, descending=True)
+    failed = curve.agg(F.max("caught")).first()[0]
+    return curve.select("cut", "alarms", "caught", *ME.alarm_ratios(F.col("caught"), F.col("alarms"), F.lit(failed)))
+
+
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well models trained on the past alone would have predicted each year's
+    failures.
+
+    A batch belongs to the UTC year of its first validated session. For each
+    year but the first, a random forest is fitted on all batches of the years
+    before; if these share one verdict, that is the prediction.
+    """
+    votes = V.validated(inputs.clean_votes(spark, data_dir))
+    years = votes.groupBy("id").agg(F.year(utc_date(F.min("session_start"))).alias("year"))
+    dated = write_table(materialize_dataset(spark, data_dir).join(years, "id"), fresh_folder(spark, data_dir, "dated_batches"))
+    counts = dated.groupBy("year").agg(F.count(F.lit(1)).alias("batches"), F.sum("label").alias("failed")).orderBy("year").collect()
+    scored, earlier = [], []
+    for year in counts:
+        if earlier:
+            size, failed = (sum(y[c] for y in earlier) for c in ("batches", "failed"))
+            now = dated.where(F.col("year") == year["year"])
+            if 0 < failed < size:
+                forest = MO.BalancedForest(numTrees=100, seed=SPLIT_SEED)
+                pipeline = MO.forest_pipeline(feature_names(), component_names(), forest)
+                model = pipeline.fit(dated.where(F.col("year") < year["year"]).drop("year"))
+                now = MO.predictions(model, now, keep=["year", "label"])
+            else:
+                now = now.withColumn("prediction", F.lit(int(failed > 0)))
+            scored.append(now.select("year", F.lit(size).cast("long").alias("train_batches"), "label", "prediction"))
+        earlier.append(year)
+    if not scored:
+        scored = [dated.where("false").select("year", F.lit(0).cast("long").alias("train_batches"), "label", F.lit(0).alias("prediction"))]
+    alarm, fail = F.col("prediction") == 1, F.col("label") == 1
+    counted = reduce(DataFrame.union, scored).groupBy("year", "train_batches").agg(
+        F.count(F.lit(1)).alias("batches"), F.count_if(fail).alias("failed"), F.count_if(alarm).alias("alarms"), F.count_if(alarm & fail).alias("caught")
+    )
+    return counted.select("*", *ME.alarm_ratios(F.col("caught"), F.col("alarms"), F.col("failed")))

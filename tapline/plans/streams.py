@@ -8,12 +8,15 @@ just returns the current table.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tapline.config import SITE_EXPORTS
+from tapline.operators import votes as V
 from tapline.plans import inputs
-from tapline.plans.models import saved_model, scoring_features
+from tapline.plans.models import saved_model_path, scoring_features
 from tapline.sources import tables
-from tapline.sources.store import job_folder
+from tapline.sources.store import finished_result, input_version, job_folder, next_result, write_table
 from tapline.streaming import pipelines as P
 
 
@@ -42,14 +45,25 @@ def stream_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_lab_results(spark: SparkSession, data_dir: str, prefix: str = "best") -> DataFrame:
-    """Predictions kept current as lab results arrive, with the stored model."""
-    model = saved_model(spark, data_dir, prefix)
-    table, ckpt = _locations(spark, data_dir, f"score_lab_results_{prefix}")
+    """Predictions kept current as lab results arrive, with the stored model.
+
+    The output belongs to one model and one version of the votes: a new model,
+    or new votes with other brands, start a new table in which all batches are
+    scored. Brands are worked out once and then joined to each micro-batch.
+    """
+    path = saved_model_path(spark, data_dir, prefix)
+    tried = path.split("/")[-2]
+    votes = input_version(spark, data_dir, [*SITE_EXPORTS.values(), "rater_aliases"])
+    base = job_folder(spark, data_dir, "brands", votes)
+    if not finished_result(spark, base, "table"):
+        write_table(V.brand_rollup(inputs.clean_votes(spark, data_dir)), f"{next_result(spark, base)}/table")
+    brands = spark.read.parquet(f"{finished_result(spark, base, 'table')}/table")
+    table, ckpt = _locations(spark, data_dir, f"score_lab_results_{prefix}_{tried}_{votes}")
     return P.run_score_lab_results(
         spark,
         tables.table_path(data_dir, "lab_results"),
-        model,
-        lambda wide: scoring_features(spark, data_dir, wide),
+        PipelineModel.load(path),
+        lambda wide: scoring_features(wide, brands),
         table,
         ckpt,
     )

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.config import VOTE_COLUMNS
+from tapline.functions.columns import utc_date
 from tapline.operators import measurements as M
 from tapline.operators import votes as V
 from tapline.plans import inputs
 
 
 def month(at: Column) -> Column:
-    return F.trunc(at.cast("date"), "month")
+    return F.trunc(utc_date(at), "month")
 
 
 def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names of headered CSV, in order."""
+    return spark.read.options(**_COMMON).option("multiLine", "true").csv(path).columns
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headered CSV with every column pinned by ``schema``.
 

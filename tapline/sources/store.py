@@ -24,7 +24,7 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 
 # Layout version of stored results; bumped whenever a stored table or model
 # changes meaning, so a newer library never reuses an older result.
-STORE_VERSION = "v2"
+STORE_VERSION = "v3"
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same, duck, sf_dir
-from tapline.plans import comments, dataset, lab, lab_sql, panel, panel_sql, prep, prep_sql, streams
+from tapline.plans import comments, dataset, faults, faults_sql, lab, lab_sql, panel, panel_sql, prep, prep_sql, streams
 
 CASES = {
     "recode_votes": (panel.recode_votes, panel_sql.RECODE_VOTES_SQL),
@@ -49,6 +49,8 @@ CASES = {
     "batch_dataset_multi_target": (dataset.batch_dataset_multi_target, lab_sql.BATCH_DATASET_MULTI_TARGET_SQL),
     "materialize_dataset": (dataset.materialize_dataset, lab_sql.BATCH_DATASET_SQL),
     "class_counts": (prep.class_counts, prep_sql.CLASS_COUNTS_SQL),
+    "failure_by_reading_range": (faults.failure_by_reading_range, faults_sql.FAILURE_BY_READING_RANGE_SQL),
+    "failure_terms": (faults.failure_terms, faults_sql.FAILURE_TERMS_SQL),
     "stream_batch_verdicts": (streams.stream_batch_verdicts, panel_sql.WEIGHTED_VOTE_LABEL_SQL),
     "stream_clean_measurements": (streams.stream_clean_measurements, lab_sql.CLEAN_MEASUREMENTS_SQL),
 }

@@ -16,12 +16,15 @@ from tapline.sources.store import finished_result, next_result
 
 
 def test_dataset_follows_its_input(spark, scratch):
-    folder = str(scratch / "growing")
-    shutil.copytree(sf_dir("sf0.001"), folder)
+    folder = scratch / "growing"
+    for table in inputs.TABLES:
+        (folder / f"{table}.parquet").mkdir(parents=True)
+        shutil.copyfile(os.path.join(sf_dir("sf0.001"), f"{table}.parquet"), folder / f"{table}.parquet" / "1.parquet")
+    folder = str(folder)
     small = dataset.materialize_dataset(spark, folder).count()
     assert dataset.materialize_dataset(spark, folder).count() == small
-    for table in inputs.TABLES:
-        shutil.copy(os.path.join(sf_dir("sf0.01"), f"{table}.parquet"), folder)
+    for table in ("lab_results", "tasting_elm"):
+        shutil.copyfile(os.path.join(sf_dir("sf0.01"), f"{table}.parquet"), os.path.join(folder, f"{table}.parquet", "2.parquet"))
     assert dataset.materialize_dataset(spark, folder).count() > small
 
 
@@ -68,3 +71,31 @@ def test_monthly_trends_add_up(spark):
     brands = trends.verdict_by_brand(spark, folder).collect()
     assert all(isinstance(r.month, dt.date) and 0 <= r.failed <= r.batches and r.share_failed == r.failed / r.batches for r in brands)
     assert sum(r.batches for r in brands) >= panel.weighted_vote_label(spark, folder).count()
+
+
+def test_months_are_those_of_utc(spark, scratch):
+    """Readings and sessions (made up) on both sides of a month's end in UTC, with
+    the session in another time zone."""
+    at = lambda *a: dt.datetime(*a, tzinfo=dt.timezone.utc)
+    lab = [(1, "ELM", "000000001", "pH", 4.0, at(2021, 1, 31, 23, 59)), (2, "ELM", "000000002", "pH", 6.0, at(2021, 2, 1, 0, 1))]
+    lab += [(3, "ELM", "000000003", "pH", 5.0, at(2021, 2, 9)), (4, "ELM", "000000003", "pH", 9.0, at(2021, 2, 9))]
+    votes = [(i, at(2021, 1 + i, 1, 0, 30), "Ann", "Red", f"00000000{i}", 2 * (i == 2)) for i in (1, 2)]
+    frame = spark.createDataFrame(lab, "ResultId long, Site string, BatchName string, ComponentName string, ResultValue double, SampledAt timestamp")
+    frame.withColumns({"Units": F.lit(""), "EnteredOn": F.col("SampledAt")}).write.parquet(str(scratch / "months/lab_results.parquet"))
+    panel_votes = spark.createDataFrame(votes, "ResponseId long, SessionStart timestamp, RegName string, Flavor string, BrewNumber string, AromaCode int")
+    codes = {c: F.col("AromaCode") for c in ("AppearanceCode", "FlavorCode", "BodyCode", "FreshCode")}
+    panel_votes = panel_votes.withColumns(codes | {"IsValidated": F.lit(1), "Comments": F.lit("fine")})
+    panel_votes.write.parquet(str(scratch / "months/tasting_elm.parquet"))
+    panel_votes.where("false").write.parquet(str(scratch / "months/tasting_wdl.parquet"))
+    spark.createDataFrame([], "raw_name string, canonical_name string").write.parquet(str(scratch / "months/rater_aliases.parquet"))
+    spark.createDataFrame([("ann", 2.0)], "rater string, quality_group double").write.parquet(str(scratch / "months/rater_weights.parquet"))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        drift = {r.month: (r.n, r["mean"], r.stddev) for r in trends.component_drift(spark, str(scratch / "months")).collect()}
+        brands = {r.month: (r.brand, r.batches, r.failed) for r in trends.verdict_by_brand(spark, str(scratch / "months")).collect()}
+        gaps = {r.id: (r.pass_share, r.score, r.gap) for r in trends.rater_agreement(spark, str(scratch / "months")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert drift == {dt.date(2021, 1, 1): (1, 4.0, None), dt.date(2021, 2, 1): (2, 5.5, 0.5**0.5)}
+    assert brands == {dt.date(2021, 2, 1): ("red", 1, 0), dt.date(2021, 3, 1): ("red", 1, 1)}
+    assert gaps == {"ELM000000001": (1.0, 1.0, 0.0), "ELM000000002": (0.0, 0.0, 0.0)}

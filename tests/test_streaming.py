@@ -12,6 +12,7 @@ from helpers import rows_of, sf_dir
 from tapline.operators import measurements as M
 from tapline.sources import tables
 from tapline.streaming import pipelines as P
+from tapline.streaming.upsert import UpsertTable
 
 
 def test_clean_measurements_stream_restarts(spark, scratch):
@@ -31,3 +32,14 @@ def test_clean_measurements_stream_restarts(spark, scratch):
     want = rows_of([tuple(r) for r in expected.select(*after_restart.columns).collect()])
     assert rows_of([tuple(r) for r in after_restart.collect()]) == want
     assert rows_of([tuple(r) for r in again.collect()]) == want
+
+
+def test_upserts_read_a_bounded_part_of_the_past(spark, scratch):
+    """Forty rewrites of the same keys, one of them replayed."""
+    schema = spark.createDataFrame([], "id string, n long").schema
+    table = UpsertTable(str(scratch / "upserts"), ["id"], schema)
+    for batch in [*range(20), 19, *range(20, 40)]:
+        table.write_batch(spark.range(10).select(F.concat(F.lit("k"), F.col("id") + batch % 2).alias("id"), F.lit(batch).alias("n")), batch)
+    snapshot, changes = table.parts(spark)
+    assert snapshot.count() + changes.count() <= 3 * 11
+    assert sorted(map(tuple, table.current(spark).collect())) == sorted([("k0", 38)] + [(f"k{i}", 39) for i in range(1, 11)])

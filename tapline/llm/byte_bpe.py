@@ -232,12 +232,18 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     return map_texts(docs, docs.columns, make, added)
 
 
-def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add decoded_text, the text of ``token_ids``; null ids give empty text."""
+def decode_tokens(encoded: DataFrame, ranks_path: str, forget_encoder: bool = False) -> DataFrame:
+    """Add decoded_text, the text of ``token_ids``; null ids give empty text.
+
+    Workers keep what they have learned for encoding. ``forget_encoder`` frees that
+    memory, for stored ids, after which nothing is encoded.
+    """
     lines = rank_file(ranks_path)
     encoded = encoded.drop("decoded_text")
 
     def make():
+        if forget_encoder:
+            transducer.cache_clear()
         tokens = {rank: token for token, rank in read_ranks(lines).items()}
         return lambda column: (["".join(decode_ids(tokens, array("I", ids or b""))) for ids in column],)
 

@@ -4,10 +4,10 @@ elastic-net penalties, then calibrated by one temperature."""
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +16,7 @@ from tapline.llm.common import bucket_sums, collect_buckets, map_texts
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:

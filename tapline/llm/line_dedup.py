@@ -18,12 +18,16 @@ WINDOW = 3
 # Where a line ends: after a line break, or after a full stop, exclamation or
 # question mark and a space. A single character before the mark ends no line, as
 # it is an initial or the number of an item.
-ENDS = r"(?<=[\n。！？])|(?<=[^\s.!?]{2}[.!?] )"
+ENDS = r"[\n。！？]|(?<=[^\s.!?]{2})[.!?] "
+# Put after each end to split there, which is much faster than a look back from every
+# character. Texts that hold this character themselves are split the slow way.
+MARK = "\x1e"
 
 
 def split_lines(text: Column) -> Column:
     """The lines of a text with what separates them: joined, they are the text."""
-    return F.split(text, ENDS)
+    marked = F.split(F.regexp_replace(text, ENDS, f"$0{MARK}"), MARK)
+    return F.when(F.contains(text, F.lit(MARK)), F.split(text, f"(?<={ENDS.replace('|', ')|(?<=', 1)})")).otherwise(marked)
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
@@ -57,13 +61,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     A window's first occurrence is the one with the smallest doc_id (null
     first), then the earliest line. Rows equal in doc_id and text count as one
-    document and are treated alike. Null texts, empty texts and texts of fewer
+    document and are treated alike. A passage that a document repeats itself stays
+    there once. Null texts, empty texts and texts of fewer
     than three lines stay as they are, as do all other columns; a text that
     repeats others throughout becomes empty. ``removed_lines`` holds the numbers,
     from 0, of lines as ``split_lines`` makes them.
     """
     k1, k2 = content_key(F.col("doc_id"), F.col("text"))
-    docs = docs.withColumns({"_k1": k1, "_k2": k2})
+    docs = docs.drop("removed_lines").withColumns({"_k1": k1, "_k2": k2})
     windows = store(line_windows(docs), "line-windows")
     place = F.struct("doc_id", "_k1", "_k2", "start")
     first = store(
@@ -73,12 +78,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .drop("last"),
         "repeated-windows",
     )
+    # Where a passage repeats within the document that has it first, its windows
+    # overlap: the lines of first windows stay there.
+    here = place.eqNullSafe(F.col("first"))
+    own = (F.col("_k1") == F.col("first._k1")) & (F.col("_k2") == F.col("first._k2"))
+    lines = lambda c: F.array_distinct(F.flatten(F.collect_list(F.when(c, F.sequence("start", "end")))))
     removed = (
         windows.join(first, ["h1", "h2"])
-        .where(~place.eqNullSafe(F.col("first")))
-        .select("_k1", "_k2", F.explode(F.sequence("start", "end")).alias("at"))
         .groupBy("_k1", "_k2")
-        .agg(F.sort_array(F.collect_set("at")).alias("removed_lines"))
+        .agg(lines(~own).alias("known"), lines(own & ~here).alias("again"), lines(here).alias("first"))
+        .select("_k1", "_k2", F.sort_array(F.array_union("known", F.array_except("again", "first"))).alias("removed_lines"))
+        .where(F.size("removed_lines") > 0)
     )
     lines = split_lines(F.col("text"))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed_lines"))

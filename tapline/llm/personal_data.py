@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +30,10 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
-TOKEN_END = re.compile(r"\s")
+# Tokens end at white space and at what separates values in lists, queries and JSON.
+TOKEN_END = re.compile(r"""[\s,;&"']""")
+TOKEN_START = regex.compile(r"""(?r)[\s,;&"']""")  # searches backwards
+WORD_BEFORE = regex.compile(r"(?r)\S+")
 CUE = re.compile(r"(.*[=:#])(.+)", re.DOTALL)
 EDGES = "\"'`.,;:!?()[]{}<>|*#$%&"
 BUCKETS = 1 << 18
@@ -63,33 +67,38 @@ def find_identifiers(text: str) -> Iterator[tuple[int, int, str]]:
             yield *m.span(), "phone"
 
 
+def word_before(text: str, first: int, start: int) -> str:
+    """The last word in lower case between ``first`` and ``start``."""
+    found = WORD_BEFORE.search(text, first, start)
+    return found.group().lower() if found else ""
+
+
 def introduced(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str, str, bool]]:
     """(start, end, cue, string, known) of strings that may be identifiers: the
     rules' finds, and other tokens with three digits or more. The cue is what
     stands before ``=``, ``:`` or ``#`` in the same token, or else the word before."""
-    covered = sorted(spans)
+    covered, last = sorted(spans), 0
     for start, end, _ in covered:
-        before = text[max(0, start - 60) : start].lower().split()
-        yield start, end, before[-1] if before else "", text[start:end], True
-    at, done = 0, 0
+        yield start, end, word_before(text, last, start), text[start:end], True
+        last = start
+    at, done, last = 0, 0, 0
     for m in DIGITS.finditer(text):
         if m.start() < done:
             continue
-        start = 1 + max(text.rfind(c, done, m.start()) for c in " \n\t\r")
-        start = max(start, done)
+        border = TOKEN_START.search(text, done, m.start())
+        before, start = last, border.end() if border else done
         stop = TOKEN_END.search(text, m.end())
-        done = stop.start() if stop else len(text)
+        done, last = stop.start() if stop else len(text), start
         token = text[start:done]
         while at < len(covered) and covered[at][1] <= start:
             at += 1
-        if len(token) > 200 or sum(map(str.isdigit, token)) < 3 or at < len(covered) and covered[at][0] < done:
+        if sum(map(str.isdigit, token)) < 3 or at < len(covered) and covered[at][0] < done:
             continue
         inner = CUE.fullmatch(token.rstrip(EDGES))
         if inner:
             cue, first = inner[1].lower(), start + inner.start(2)
         else:
-            before, first = text[max(0, start - 60) : start].lower().split(), start
-            cue = before[-1] if before else ""
+            cue, first = word_before(text, before, start), start
         raw = text[first:done]
         string = raw.strip(EDGES)
         if len(string) >= 5:

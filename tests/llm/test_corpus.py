@@ -126,6 +126,38 @@ def test_repeated_passages_inside_lines_go(spark):
     assert found == dict(rows) | {2: "Other words begin here.", 3: "\nIts own  end. \n", 7: "十。"}
 
 
+def test_passages_repeated_within_a_document_stay_once(spark):
+    """Equal lines overlap themselves; a later document with some of them has none
+    to keep. A text with the character that marks ends is split alike."""
+    rows = [(1, "same line\n" * 5), (2, "same line\n" * 3), (3, "One more. Two more. Three more.\x1e"), (4, "One more. Two more. Three more.\x1e And.")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, removed_lines string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert found[1] == ("same line\n" * 3, [3, 4]) and found[2] == ("", [0, 1, 2])
+    assert found[3] == (rows[2][1], []) and found[4] == (rows[3][1], [])
+    marked = docs.select(line_dedup.split_lines(F.col("text")).alias("lines"), "text").collect()
+    assert all("".join(r.lines) == r.text for r in marked) and len(marked[3].lines) == 3
+
+
+def test_repeated_passages_match_a_plain_version(spark):
+    """Made-up documents of few different lines, so that windows overlap often."""
+    rng = random.Random(8)
+    rows = [(i, "\n".join(rng.choice("abcdefgh") * 3 for _ in range(rng.randint(1, 14)))) for i in range(60)]
+    windows = lambda text: [tuple(text.split("\n")[at : at + 3]) for at in range(text.count("\n") - 1)]
+    first, expected, seen = {}, {}, Counter(w for _, text in rows for w in windows(text))
+    for i, text in rows:
+        for at, window in enumerate(windows(text)):
+            first.setdefault(window, (i, at))
+    for i, text in rows:
+        known, again, kept = set(), set(), set()
+        for at, window in enumerate(windows(text)):
+            doc, place = first[window]
+            if seen[window] > 1:
+                (known if doc != i else kept if place == at else again).update(range(at, at + 3))
+        expected[i] = sorted(known | again - kept)
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == expected and sum(map(bool, expected.values())) > 10
+
+
 def test_mix_meets_targets(docs):
     sized = docs.withColumn("size", word_count(F.col("text")))
     rows = mixing.mix_sources(sized, F.xxhash64("doc_id", "text")).collect()
@@ -163,6 +195,7 @@ def test_languages_of_held_out_documents(docs):
     held = [r for r in rows if r.lang and r.text and r.doc_id is not None and r.doc_id % 3 == 1]
     assert np.mean([r.lang == r.lang_pred for r in held]) > 0.9
     assert all((r.lang_pred, r.score) == ("und", 0.0) for r in rows if not re.search("[A-Za-z]", r.text or ""))
+    assert model.predict("½ ² 3 _") == ("und", 0.0)
     nobody = language_id.train_language_model(docs, F.lit(False))
     assert {r.lang_pred for r in language_id.predict_languages(docs, nobody).collect()} == {"und"}
 
@@ -180,6 +213,18 @@ def test_personal_data_by_rule_and_by_context(spark):
     assert not found[21].spans and not found[22].spans
 
 
+def test_identifiers_in_unspaced_text(spark):
+    """Made-up numbers: known phone numbers teach the cue, and long unspaced records
+    hold an unknown one, also after a very long word."""
+    rows = [(i, f'{{"pad":"{"x" * 300}","badge":+49 30 1234{i:04d}}}') for i in range(9)]
+    rows += [(20, f'{{"pad":"{"x" * 300}","badge":X-4711-22,"pad":"{"y" * 300}"}}'), (21, f"{'long' * 40}: +1 555 0100 200")]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    strings = list(personal_data.introduced(rows[9][1], []))
+    assert [(s[2], s[3]) for s in strings] == [(":", "X-4711-22")]
+    assert next(personal_data.introduced(rows[10][1], list(personal_data.find_identifiers(rows[10][1]))))[2] == "long" * 40 + ":"
+    assert len(found) == 11 and all(found[i].base_spans for i in range(9))
+
+
 def test_quality_prefers_what_resembles_the_target(spark):
     rng = random.Random(3)
     good, bad = "calm clear plain word order sense".split(), "BUY!! win$$ click### now!!".split()

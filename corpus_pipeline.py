@@ -25,10 +25,11 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages found earlier. Those that only repeat others go."""
-    cut = line_dedup.remove_repeated_passages(docs)
+    # Stored first: a filter on the new text would otherwise make it once more.
+    cut = store(line_dedup.remove_repeated_passages(docs), "cut-texts")
     changed = F.size("removed_lines") > 0
     n_chars = F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.where(~changed | (F.trim("text") != "")).withColumn("n_chars", n_chars).select(*docs.columns)
+    return cut.where(~changed | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text.
     Ids are stored first, so that no core holds an encoder and a decoder at once."""
     encoded = store(byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), bpe_ranks()), "token-ids")
-    decoded = byte_bpe.decode_tokens(encoded, bpe_ranks())
+    decoded = byte_bpe.decode_tokens(encoded, bpe_ranks(), forget_encoder=True)
     exact = F.col("decoded_text") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", exact.alias("exact"))
 

@@ -18,7 +18,7 @@ WINDOW = 3
 # Where a line ends: after a line break, or after a full stop, exclamation or
 # question mark and a space. A single character before the mark ends no line, as
 # it is an initial or the number of an item.
-ENDS = r"[\n。！？]|(?<=[^\s.!?]{2})[.!?] "
+ENDS = r"[.!?\n。！？](?:(?<=[\n。！？])|(?<=[^\s.!?]{2}[.!?]) )"
 # Put after each end to split there, which is much faster than a look back from every
 # character. Texts that hold this character themselves are split the slow way.
 MARK = "\x1e"
@@ -27,7 +27,7 @@ MARK = "\x1e"
 def split_lines(text: Column) -> Column:
     """The lines of a text with what separates them: joined, they are the text."""
     marked = F.split(F.regexp_replace(text, ENDS, f"$0{MARK}"), MARK)
-    return F.when(F.contains(text, F.lit(MARK)), F.split(text, f"(?<={ENDS.replace('|', ')|(?<=', 1)})")).otherwise(marked)
+    return F.when(F.contains(text, F.lit(MARK)), F.split(text, f"(?<={ENDS})")).otherwise(marked)
 
 
 def line_windows(docs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same, duck, sf_dir
-from tapline.plans import comments, dataset, faults, faults_sql, lab, lab_sql, panel, panel_sql, prep, prep_sql, streams
+from tapline.plans import comments, dataset, faults, faults_sql, lab, lab_sql, panel, panel_sql, prep, prep_sql, raters, raters_sql, streams
 
 CASES = {
     "recode_votes": (panel.recode_votes, panel_sql.RECODE_VOTES_SQL),
@@ -51,6 +51,8 @@ CASES = {
     "class_counts": (prep.class_counts, prep_sql.CLASS_COUNTS_SQL),
     "failure_by_reading_range": (faults.failure_by_reading_range, faults_sql.FAILURE_BY_READING_RANGE_SQL),
     "failure_terms": (faults.failure_terms, faults_sql.FAILURE_TERMS_SQL),
+    "recover_rater_names": (raters.recover_rater_names, raters_sql.RECOVER_RATER_NAMES_SQL),
+    "responses_until_verdict": (raters.responses_until_verdict, raters_sql.RESPONSES_UNTIL_VERDICT_SQL),
     "stream_batch_verdicts": (streams.stream_batch_verdicts, panel_sql.WEIGHTED_VOTE_LABEL_SQL),
     "stream_clean_measurements": (streams.stream_clean_measurements, lab_sql.CLEAN_MEASUREMENTS_SQL),
 }

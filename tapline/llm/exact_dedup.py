@@ -1,10 +1,12 @@
-"""Exact duplicates: a tree merge of digest runs.
+"""Exact duplicates: a tree merge of sorted digest runs.
 
-Every partition of the corpus starts as a run of text digests. Runs meet in
-rounds, ``FAN_IN`` at a time: a round merges the digests of its runs and keeps,
-for each text, one identifier and the number of rows seen so far, so what
-travels shrinks at every level and a text with a billion copies reaches the
-last round as a handful of rows. All of it is DataFrame work.
+Every partition of the corpus starts as a run of text digests in sorted order.
+Runs meet in binomial rounds: in each, those whose numbers differ only in the next
+two bits merge into one. A merge passes through the sorted digests once and keeps,
+for each text, one identifier and the number of rows seen so far, so what travels
+shrinks at every level and a text with a billion copies reaches the last round as
+a handful of rows. Long runs are spread over tasks by digest. All of it is
+DataFrame work.
 """
 
 from __future__ import annotations
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tapline.llm.common import ascii_lower, store
 
-RUNS = 64
-FAN_IN = 8
+# Numbers of runs have BITS bits, of which each round clears MERGED.
+BITS = 6
+MERGED = 2
 
 
 def digest_texts(docs: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def digest_texts(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.sha2(F.col("text"), 256).alias("text_sha256"),
         F.octet_length("text").alias("n_bytes"),
-        F.pmod(F.spark_partition_id(), F.lit(RUNS)).alias("run"),
+        F.pmod(F.spark_partition_id(), F.lit(1 << BITS)).alias("run"),
     )
 
 
@@ -34,17 +37,15 @@ def merge_runs(digests: DataFrame) -> DataFrame:
     """One row per text: the largest doc_id that has it and its row count.
 
     Digests only count as equal when the byte lengths agree as well, which is
-    checked again at every level.
+    checked again at every level. What stays is kept as a struct: Spark merges such
+    rows in the order of their keys instead of hashing them.
     """
-    level = digests.select("run", "text_sha256", "n_bytes", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    width = RUNS
-    while width > 1:
-        width = -(-width // FAN_IN)
-        level = (
-            level.groupBy(F.floor(F.col("run") / FAN_IN).cast("int").alias("run"), "text_sha256", "n_bytes")
-            .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-        )
-    return level.drop("run")
+    same = ["text_sha256", "n_bytes"]
+    level = digests.select(*same, "run", F.struct("doc_id").alias("keep"), F.lit(1).cast("long").alias("group_size"))
+    for cleared in range(MERGED, BITS + MERGED, MERGED):
+        into = F.col("run").bitwiseAND(F.lit(-1 << cleared)).alias("run")
+        level = level.groupBy(*same, into).agg(F.max("keep").alias("keep"), F.sum("group_size").alias("group_size"))
+    return level.select(*same, F.col("keep.doc_id").alias("keep_id"), "group_size")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:

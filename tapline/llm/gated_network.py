@@ -37,8 +37,9 @@ def tail_symbol(word: bytes) -> int:
 
 
 def unpack(flat: np.ndarray) -> Weights:
+    """The weights as views of one flat array of 32-bit floats."""
     ends = np.cumsum([np.prod(s) for s in SHAPES.values()])
-    return {k: p.reshape(s) for (k, s), p in zip(SHAPES.items(), np.split(flat.astype(np.float32), ends[:-1]), strict=True)}
+    return {k: p.reshape(s) for (k, s), p in zip(SHAPES.items(), np.split(flat.astype(np.float32, copy=False), ends[:-1]), strict=True)}
 
 
 def pack(weights: Weights) -> np.ndarray:
@@ -94,60 +95,125 @@ def streams(texts: list[np.ndarray], most: int, window: int) -> Iterator[tuple[n
         at = end
 
 
-def forward(w: Weights, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
+def even_streams(texts: list[np.ndarray], most: int, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut texts laid end to end into parallel streams of equal length, and these
+    into windows: the symbols before and those to predict, steps x streams.
+
+    Only for learning: a text that goes on in the next stream starts there with an
+    empty state. In return no stream runs on alone, however long a text is.
+    """
+    after = np.concatenate(texts)
+    before = np.concatenate([[SYMBOLS], after[:-1]]).astype(np.int32)
+    before[np.cumsum([len(t) for t in texts[:-1]], dtype=int)] = SYMBOLS
+    n = min(most, len(after))
+    steps, longer = divmod(len(after), n)
+    starts = np.arange(n) * steps + np.minimum(np.arange(n), longer)
+    for at in range(0, steps, window):
+        places = starts + np.arange(at, min(at + window, steps))[:, None]
+        yield before[places], after[places]
+    if longer:
+        places = starts[None, :longer] + steps
+        yield before[places], after[places]
+
+
+def forward(w: Weights, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
     """States after each step of a window, and what the way back needs. A text's
     first step starts from an empty state."""
-    states, kept = np.empty((*before.shape, STATE), np.float32), []
-    for t, symbols in enumerate(before):
-        state = state * (symbols != SYMBOLS)[:, None]
-        x, a = w["inputs"][symbols], state @ w["carry"]
-        gates = 1 / (1 + np.exp(-(x[:, : 2 * STATE] + a[:, : 2 * STATE])))
-        reset, update = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(x[:, 2 * STATE :] + reset * a[:, 2 * STATE :])
-        kept.append((state, a[:, 2 * STATE :], gates, new))
-        state = states[t] = new + update * (state - new)
-    return states, kept
+    shape, both = before.shape, 2 * STATE
+    states, last, news = (np.empty((*shape, STATE), np.float32) for _ in range(3))
+    gates, carried = w["inputs"][before], np.empty((*shape, 3 * STATE), np.float32)
+    runs_on = (before != SYMBOLS).astype(np.float32)[..., None]
+    for t in range(len(before)):
+        old = np.multiply(state, runs_on[t], out=last[t])
+        a, x = np.matmul(old, w["carry"], out=carried[t]), gates[t]
+        gate, new = x[:, :both], news[t]
+        gate += a[:, :both]
+        np.negative(gate, out=gate)
+        np.exp(gate, out=gate)
+        gate += 1
+        np.reciprocal(gate, out=gate)
+        np.multiply(gate[:, :STATE], a[:, both:], out=new)
+        new += x[:, both:]
+        np.tanh(new, out=new)
+        state = np.subtract(old, new, out=states[t])
+        state *= gate[:, STATE:]
+        state += new
+    return states, (last, carried[..., both:], gates[..., :both], news, runs_on)
+
+
+def backward(w: Weights, before: np.ndarray, kept: tuple, back: np.ndarray, learn: Weights) -> None:
+    """Gradients of the recurrent part, from those of the states of a window."""
+    last, a, gates, new, runs_on = kept
+    reset, update = gates[..., :STATE], gates[..., STATE:]
+    # What a gradient of the state is multiplied with on its way into each gate.
+    into_new = (1 - update) * (1 - new * new)
+    into_reset = into_new * a * reset * (1 - reset)
+    slopes = np.concatenate([into_reset, (last - new) * update * (1 - update), into_new * reset], axis=-1)
+    stays, turned = update * runs_on, w["carry"].T.copy()
+    ahead, carried, total = np.zeros_like(back[0]), np.empty_like(slopes), np.empty_like(back)
+    for t in range(len(before) - 1, -1, -1):
+        ahead = np.add(ahead, back[t], out=total[t])
+        by_gate = carried[t].reshape(-1, 3, STATE)
+        np.multiply(slopes[t].reshape(-1, 3, STATE), ahead[:, None], out=by_gate)
+        ahead = ahead * stays[t] + (carried[t] @ turned) * runs_on[t]
+    learn["carry"][:] = last.reshape(-1, STATE).T @ carried.reshape(-1, 3 * STATE)
+    carried[..., 2 * STATE :] = total * into_new
+    symbols = before.ravel().astype(np.int16)
+    order = np.argsort(symbols, kind="stable")
+    symbols = symbols[order]
+    starts = np.flatnonzero(np.diff(symbols, prepend=-1))
+    learn["inputs"][symbols[starts]] = np.add.reduceat(carried.reshape(-1, 3 * STATE)[order], starts)
+
+
+def softmax(scores: np.ndarray, own: np.ndarray, learning: bool) -> np.ndarray:
+    """Log-probability of each row's own column. When learning, ``scores`` become
+    their gradients."""
+    rows = np.arange(len(own))
+    scores -= scores.max(axis=1, keepdims=True)
+    chosen = scores[rows, own]
+    np.exp(scores, out=scores)
+    total = scores @ np.ones(scores.shape[1], np.float32)
+    if learning:
+        scores /= total[:, None]
+        scores[rows, own] -= 1
+    return chosen - np.log(total)
 
 
 def output(w: Weights, states: np.ndarray, after: np.ndarray, learn: Weights | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Log-probabilities of the symbols that follow, and, when gradients are
     gathered in ``learn``, the gradient for the states."""
-    head = after < HEAD
-    group = np.where(head, after // WIDTH, after - HEAD + HEAD // WIDTH)
-    rows = np.arange(len(after))
-    scores = states @ w["classes"] + w["class_bias"]
-    scores -= scores.max(axis=1, keepdims=True)
-    p = np.exp(scores)
-    total = p.sum(axis=1)
-    logp = scores[rows, group] - np.log(total)
-    back = np.empty(0)
-    if learn is not None:
-        p /= total[:, None]
-        p[rows, group] -= 1
-        learn["classes"], learn["class_bias"] = states.T @ p, p.sum(axis=0)
-        back = p @ w["classes"].T
-    order = np.argsort(group, kind="stable")
-    ends = np.searchsorted(group[order], np.arange(HEAD // WIDTH + 1))
-    for c in range(HEAD // WIDTH):
-        if len(at := order[ends[c] : ends[c + 1]]):
-            own, s = after[at] % WIDTH, states[at]
-            scores = s @ w["members"][c] + w["member_bias"][c]
-            scores -= scores.max(axis=1, keepdims=True)
-            p = np.exp(scores)
-            total = p.sum(axis=1)
-            logp[at] += scores[np.arange(len(at)), own] - np.log(total)
-            if learn is not None:
-                p /= total[:, None]
-                p[np.arange(len(at)), own] -= 1
-                learn["members"][c], learn["member_bias"][c] = s.T @ p, p.sum(axis=0)
-                back[at] += p @ w["members"][c].T
-    return logp, back
+    # By symbol, so that the members of a class lie together, rare words last.
+    order = np.argsort(after.astype(np.int16), kind="stable")
+    after, states = after[order], states[order]
+    group = np.where(after < HEAD, after // np.int32(WIDTH), after - (HEAD - HEAD // WIDTH))
+    learning = learn is not None
+    scores = states @ w["classes"]
+    scores += w["class_bias"]
+    logp = softmax(scores, group, learning)
+    back = np.empty_like(states if learning else states[:0])
+    if learning:
+        learn["classes"][:], learn["class_bias"][:] = states.T @ scores, scores.sum(axis=0)
+        np.matmul(scores, w["classes"].T, out=back)
+    ends = np.searchsorted(group, np.arange(HEAD // WIDTH + 1)).tolist()
+    own = after % WIDTH
+    for c, (start, end) in enumerate(zip(ends, ends[1:], strict=False)):
+        if start < end:
+            s = states[start:end]
+            scores = s @ w["members"][c]
+            scores += w["member_bias"][c]
+            logp[start:end] += softmax(scores, own[start:end], learning)
+            if learning:
+                learn["members"][c], learn["member_bias"][c] = s.T @ scores, scores.sum(axis=0)
+                back[start:end] += scores @ w["members"][c].T
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return logp[places], back[places] if learning else back
 
 
 def score(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
     """Natural log-probability of each whole text (symbols, the end included)."""
     total, state = np.zeros(len(texts)), np.zeros((256, STATE), np.float32)
-    for before, after, text in streams(texts, 256, 64):
+    for before, after, text in streams(texts, 256, 32):
         states, _ = forward(w, before, state[: before.shape[1]])
         state = states[-1]
         logp, _ = output(w, states.reshape(-1, STATE), after.ravel())
@@ -155,42 +221,33 @@ def score(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def train(w: Weights, texts: list[np.ndarray], rate: float = 0.01) -> Weights:
+def train(w: Weights, texts: list[np.ndarray], rate: float = 0.02) -> Weights:
     return train_chunks(w, [texts], rate)
 
 
-def train_chunks(w: Weights, chunks: Iterable[list[np.ndarray]], rate: float = 0.01) -> Weights:
+def train_chunks(w: Weights, chunks: Iterable[list[np.ndarray]], rate: float = 0.02, most: int = 256, window: int = 16) -> Weights:
     """One pass over whole texts with backpropagation truncated to a window; the
     state is carried from window to window. Steps by Adam, whose weights and
-    moments go on from chunk to chunk, so only one chunk is held at a time."""
-    w = {k: v.copy() for k, v in w.items()}
-    mean = {k: np.zeros_like(v) for k, v in w.items()}
-    spread = {k: np.zeros_like(v) for k, v in w.items()}
-    state, step = np.zeros((32, STATE), np.float32), 0
-    for before, after, _ in (window for texts in chunks for window in streams(texts, 32, 16)):
-        if before.shape[1] > len(state):  # the next chunk, which starts with new texts
-            state = np.zeros((32, STATE), np.float32)
-        states, kept = forward(w, before, state[: before.shape[1]])
-        state = states[-1]
-        grad = {k: np.zeros_like(v) for k, v in w.items()}
-        _, back = output(w, states.reshape(-1, STATE), after.ravel(), grad)
-        back = back.reshape(states.shape)
-        ahead = np.zeros_like(state)
-        for t in range(len(before) - 1, -1, -1):
-            last, a, gates, new = kept[t]
-            reset, update = gates[:, :STATE], gates[:, STATE:]
-            ahead = ahead + back[t]
-            new_in = ahead * (1 - update) * (1 - new * new)
-            gates_in = np.concatenate([new_in * a, ahead * (last - new)], axis=1) * gates * (1 - gates)
-            np.add.at(grad["inputs"], before[t], np.concatenate([gates_in, new_in], axis=1))
-            carried = np.concatenate([gates_in, new_in * reset], axis=1)
-            grad["carry"] += last.T @ carried
-            ahead = (ahead * update + carried @ w["carry"].T) * (before[t] != SYMBOLS)[:, None]
-        step += 1
-        size = max(1, before.size)
-        for k, g in grad.items():
-            g /= size
-            mean[k] += 0.1 * (g - mean[k])
-            spread[k] += 0.01 * (g * g - spread[k])
-            w[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-6)
+    moments go on from chunk to chunk, so only one chunk is held at a time. There
+    are at most ``most`` streams, and fewer when the first chunk is so small that
+    they would leave less than 256 steps."""
+    flat = pack(w).astype(np.float32)
+    w, gradient = unpack(flat), np.zeros_like(flat)
+    learn, mean, spread = unpack(gradient), np.zeros_like(flat), np.zeros_like(flat)
+    step = 0
+    for texts in chunks:
+        if not step:
+            most = int(np.clip(sum(map(len, texts)) // (256 * window), 1, most))
+        state = np.zeros((most, STATE), np.float32)
+        for before, after in even_streams(texts, most, window):
+            gradient[:] = 0
+            states, kept = forward(w, before, state[: before.shape[1]])
+            state = states[-1]
+            _, back = output(w, states.reshape(-1, STATE), after.ravel(), learn)
+            backward(w, before, kept, back.reshape(states.shape), learn)
+            step += 1
+            gradient /= before.size
+            mean += 0.1 * (gradient - mean)
+            spread += 0.01 * (gradient * gradient - spread)
+            flat -= rate / (1 - 0.9**step) * mean / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
     return w

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -66,13 +67,32 @@ class Vocabulary:
         words), their symbols, and the words that are not known."""
         words = [*words_of(text), END]
         none = len(self.index)
-        at = np.fromiter((self.index.get(w, none) for w in words), np.int32, len(words))
+        at = np.fromiter(map(self.index.get, words, repeat(none)), np.int32, len(words))
         symbols, other = self.symbols[at], np.flatnonzero(at == none)
         rare = [words[i] for i in other]
         symbols[other] = [network.tail_symbol(w) for w in rare]
         return at, symbols, rare
 
 
+class Symbols(dict):
+    """The network's symbols of words, kept for words met before."""
+
+    def __init__(self, frequent: list[bytes]):
+        self.frequent = {w: i for i, w in enumerate(frequent)}
+        super().__init__(self.frequent)
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= 200_000:
+            self.clear()
+            self.update(self.frequent)
+        self[word] = symbol = network.tail_symbol(word)
+        return symbol
+
+    def read(self, text: str | None) -> np.ndarray:
+        words = [*words_of(text), END]
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+
+
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """From the stored word counts; at most ``KNOWN`` words reach the driver."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -96,10 +116,10 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
 def read_chunks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[list[np.ndarray]]:
     """The symbols of the texts, in lists of about ``CHUNK`` tokens."""
-    texts, size = [], 0
+    symbols, texts, size = Symbols(list(islice(vocabulary.index, network.HEAD))), [], 0
     for batch in batches:
         for text in batch.column(0):
-            texts.append(vocabulary.read(text.as_py())[1])
+            texts.append(symbols.read(text.as_py()))
             size += len(texts[-1])
             if size >= CHUNK:
                 yield texts
@@ -116,7 +136,7 @@ def deal_texts(texts: DataFrame, share: float, per_task: int) -> DataFrame:
     return chosen.repartition(tasks, key).sortWithinPartitions(key).select("text")
 
 
-def train_network(texts: DataFrame, vocabulary, share: float, per_task: int = 2000) -> network.Weights:
+def train_network(texts: DataFrame, vocabulary, share: float, per_task: int = 10_000) -> network.Weights:
     """Train on ``share`` of the texts. Every task learns from its own, chunk by
     chunk, starting from the same weights, and the results are averaged by words
     read."""

@@ -52,6 +52,15 @@ def test_exact_duplicates_keep_one_row_per_text(docs):
     assert Counter(r.text_sha256 for r in found if r.kept) == Counter({hashlib.sha256(t.encode()).hexdigest(): 1 for t in groups})
 
 
+def test_digest_runs_merge_in_order(spark):
+    """Copies in all runs meet in one row, by sorted merges alone."""
+    digests = spark.range(640).selectExpr("id AS doc_id", "CAST(id % 5 AS STRING) AS text_sha256", "1 AS n_bytes", "CAST(id % 64 AS INT) AS run")
+    merged = exact_dedup.merge_runs(digests)
+    assert sorted(map(tuple, merged.collect())) == [(str(i), 1, 635 + i, 128) for i in range(5)]
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortAggregate") >= 6 and "HashAggregate" not in plan and "Python" not in plan
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(1)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(400, 460)]
@@ -294,6 +303,37 @@ def test_network_gradient():
     assert gated_network.score(gated_network.train(start, texts), texts).sum() > gated_network.score(start, texts).sum()
 
 
+def test_training_streams_hold_every_token_once():
+    """A very long text is shared out, so no stream runs on alone."""
+    texts = [np.arange(n, dtype=np.int32) % 900 for n in (5000, 3, 1, 40, 700)]
+    windows = list(gated_network.even_streams(texts, 7, 16))
+    assert sum(after.size for _, after in windows) == 5744 and {after.shape[1] for _, after in windows[:-1]} == {7}
+    assert sum((before == gated_network.SYMBOLS).sum() for before, _ in windows) == len(texts)
+    assert Counter(np.concatenate([after.ravel() for _, after in windows]).tolist()) == Counter(np.concatenate(texts).tolist())
+
+
+def test_network_gradients_match_differences():
+    """Each kind of weight against the change in likelihood that a small step makes."""
+    rng = np.random.default_rng(3)
+    weights = {k: (v + rng.normal(0, 0.3, v.shape)).astype(np.float32) for k, v in gated_network.first_weights(np.ones(gated_network.SYMBOLS)).items()}
+    before, after = next(gated_network.even_streams([rng.integers(0, gated_network.SYMBOLS, 9).astype(np.int32) for _ in range(40)], 30, 12))
+    learn = {k: np.zeros_like(v) for k, v in weights.items()}
+    empty = np.zeros((before.shape[1], gated_network.STATE), np.float32)
+
+    def likelihood(w, learn=None):
+        states, kept = gated_network.forward(w, before, empty)
+        logp, back = gated_network.output(w, states.reshape(-1, gated_network.STATE), after.ravel(), learn)
+        if learn:
+            gated_network.backward(w, before, kept, back.reshape(states.shape), learn)
+        return logp.sum(dtype=float)
+
+    likelihood(weights, learn)
+    for k, gradient in learn.items():
+        step = 0.01 * gradient / np.linalg.norm(gradient)
+        change = likelihood(weights | {k: weights[k] - step}) - likelihood(weights | {k: weights[k] + step})
+        assert change == pytest.approx(0.02 * np.linalg.norm(gradient), rel=0.03), k
+
+
 def test_vector_search_recall_and_odd_rows(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1500, 32))

@@ -19,6 +19,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Stands for a quoted empty value while a file is read: a private-use character.
 EMPTY = "\ue000"
 
+# Rows per written file. Fields may hold line breaks, so each file is read by one task.
+FILE_ROWS = 200_000
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -38,6 +41,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", '""')
+        .option("maxRecordsPerFile", FILE_ROWS)
         .csv(path)
     )
 

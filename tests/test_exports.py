@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from helpers import rows_of, sf_dir
 from tapline.config import SITE_EXPORTS
 from tapline.plans import dataset
+from tapline.sources import csv
 from tapline.sources import exports
 from tapline.sources.csv import write_csv
 
@@ -56,3 +57,12 @@ def test_missing_columns_are_refused(spark, scratch, header, read):
     path.write_text(",".join(n for n in names if n not in ("SampledAt", "SessionStart")) + "\n")
     with pytest.raises(ValueError, match="missing"):
         read(spark, str(path))
+
+
+def test_large_tables_are_written_as_many_files(spark, scratch, monkeypatch):
+    """A file is read by one task."""
+    monkeypatch.setattr(csv, "FILE_ROWS", 10)
+    path = str(scratch / "many-files")
+    csv.write_csv(spark.range(95).coalesce(1), path)
+    back = csv.read_csv(spark, path, spark.range(1).schema)
+    assert len(back.inputFiles()) == 10 and sorted(r.id for r in back.collect()) == list(range(95))

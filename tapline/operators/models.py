@@ -7,9 +7,8 @@ the estimator only ever sees the rows it is fitted on, cross-validation
 rebalances (and, in the same pipeline, fits scaling moments) on each fold's
 training rows only, and the fitted pipeline scores any table unchanged.
 
-Training is MLlib's: each optimiser step aggregates gradients from the
-executors, so the fit scales with the cluster; only model weights reach the
-driver.
+Rows stay on the executors: forests are MLlib's, and perceptrons learn in
+mini-batches on every task's own rows. Only model weights reach the driver.
 """
 
 from __future__ import annotations
@@ -31,12 +30,13 @@ from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasSeed, HasStepSize, HasTol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from tapline.config import SENTINEL
 from tapline.operators.features import NullAwareScaler, SentinelFiller
+from tapline.operators.perceptron import train_perceptron
 from tapline.operators.sampling import oversample
 
 
@@ -45,18 +45,20 @@ from tapline.operators.sampling import oversample
 FOREST_MEMORY_MB = 1024
 
 
-# Rows of a model fit per partition, and the least number of partitions.
-FIT_ROWS, FIT_PARTITIONS = 50_000, 8
+# Rows of a model fit per partition, and the least number of partitions. Every
+# partition has split statistics or weights of its own that must be added up, so
+# few large ones cost less than many small ones.
+FIT_ROWS, FIT_PARTITIONS = 250_000, 8
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, least: int = FIT_PARTITIONS) -> DataFrame:
     """``df`` dealt over partitions by its row key, in key order.
 
     Sums over rows depend on how rows are grouped, so a fit is only repeatable
     when the grouping is: it follows from the rows alone, not from the cluster.
     """
     keys = [c for c in ("id", "copy", "row_key") if c in df.columns]
-    partitions = max(FIT_PARTITIONS, math.ceil(df.count() / FIT_ROWS))
+    partitions = max(least, math.ceil(df.count() / FIT_ROWS))
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
@@ -93,62 +95,81 @@ class _HasRebalance(Params):
             minority=self.getOrDefault(self.minorityClass),
             seed=self.getOrDefault(self.seed),
         )
-        return spread(balanced.withColumn(label, F.col(label).cast("double")))
+        return balanced.withColumn(label, F.col(label).cast("double"))
 
     def _fit_rebalanced(self, estimator, df: DataFrame):
         """Fit ``estimator`` on the rebalanced rows, cached for the optimiser's
         repeated passes and dealt out by key."""
-        rows = self._rebalanced(df).persist()
+        rows = spread(self._rebalanced(df)).persist()
         try:
             return estimator.fit(rows)
         finally:
             rows.unpersist()
 
 
-class BalancedPerceptron(
-    Estimator, HasFeaturesCol, HasLabelCol, HasSeed, HasMaxIter, HasStepSize, HasTol, _HasRebalance,
-    DefaultParamsReadable, DefaultParamsWritable,
+class Perceptron(
+    Estimator, HasFeaturesCol, HasLabelCol, HasSeed, HasMaxIter, HasStepSize, HasTol, DefaultParamsReadable, DefaultParamsWritable,
 ):
-    """Multi-layer perceptron trained on rebalanced rows.
+    """Multi-layer perceptron trained in mini-batches (see
+    :mod:`tapline.operators.perceptron`); the fitted model is MLlib's.
 
-    ``hiddenLayers`` excludes the input and output layers; the input size is
-    read from the feature vector and the output has two classes. With the
-    default L-BFGS solver ``stepSize`` has no effect (it drives solver 'gd').
-    Training starts from :func:`sigmoid_net_weights` drawn with ``seed``, so
-    the same seed gives the same model.
+    ``hiddenLayers`` excludes the input and output layers; the output has two
+    classes. ``maxIter`` limits the passes over the rows, ``stepSize`` is the
+    learning rate. Training starts from :func:`sigmoid_net_weights` drawn with
+    ``seed``, so the same seed gives the same model.
     """
 
     hiddenLayers = Param(Params._dummy(), "hiddenLayers", "hidden layer sizes", TypeConverters.toListInt)
     inputSize = Param(Params._dummy(), "inputSize", "number of features", TypeConverters.toInt)
-    solver = Param(Params._dummy(), "solver", "'l-bfgs' or 'gd'", TypeConverters.toString)
-    blockSize = Param(Params._dummy(), "blockSize", "rows stacked per matrix block", TypeConverters.toInt)
 
     def __init__(self, inputSize=36, hiddenLayers=(128, 128, 128, 128, 64, 32, 16), maxIter=1000,
-                 stepSize=0.001, tol=1e-4, seed=1234, solver="l-bfgs", blockSize=128,
-                 featuresCol="features", labelCol="label", keyCol="id", minorityClass=1):
+                 stepSize=0.001, tol=1e-4, seed=1234, featuresCol="features", labelCol="label"):
         super().__init__()
         self._set(
             inputSize=inputSize, hiddenLayers=list(hiddenLayers), maxIter=maxIter, stepSize=stepSize, tol=tol,
-            seed=seed, solver=solver, blockSize=blockSize, featuresCol=featuresCol, labelCol=labelCol,
-            keyCol=keyCol, minorityClass=minorityClass,
+            seed=seed, featuresCol=featuresCol, labelCol=labelCol,
         )
 
+    def _training_rows(self, df: DataFrame) -> DataFrame:
+        return df
+
     def _fit(self, df: DataFrame):
         g = self.getOrDefault
         layers = [g(self.inputSize), *g(self.hiddenLayers), 2]
-        mlp = MultilayerPerceptronClassifier(
-            featuresCol=g(self.featuresCol),
-            labelCol=g(self.labelCol),
-            layers=layers,
-            initialWeights=sigmoid_net_weights(layers, g(self.seed)),
-            maxIter=g(self.maxIter),
-            stepSize=g(self.stepSize),
-            tol=g(self.tol),
-            seed=g(self.seed),
-            solver=g(self.solver),
-            blockSize=g(self.blockSize),
-        )
-        return self._fit_rebalanced(mlp, df)
+        # Rows with equal features are held back together: none is judged by a copy.
+        rows = spread(self._training_rows(df), least=1).select(
+            vector_to_array(F.col(g(self.featuresCol)), "float32").alias("x"),
+            F.col(g(self.labelCol)).cast("int").alias("y"),
+        ).withColumn("held", F.pmod(F.xxhash64("x"), F.lit(10)) == 0).persist()
+        try:
+            start = sigmoid_net_weights(layers, g(self.seed)).toArray()
+            weights, taken = train_perceptron(rows, start, layers, g(self.stepSize), g(self.maxIter), g(self.tol), g(self.seed))
+        finally:
+            rows.unpersist()
+        model = perceptron_model(df.sparkSession, layers, weights, g(self.featuresCol), g(self.labelCol))
+        model.iterations = taken
+        return model
+
+
+def perceptron_model(spark: SparkSession, layers: Sequence[int], weights: np.ndarray, features: str = "features", label: str = "label"):
+    """MLlib's model with the given weights: a fit that starts from them and takes no step."""
+    blank = spark.createDataFrame([(Vectors.dense([0.0] * layers[0]), float(y)) for y in (0, 1)], [features, label])
+    return MultilayerPerceptronClassifier(
+        featuresCol=features, labelCol=label, layers=list(layers), initialWeights=Vectors.dense(weights), maxIter=0,
+    ).fit(blank)
+
+
+class BalancedPerceptron(Perceptron, _HasRebalance):
+    """Perceptron trained on rebalanced rows."""
+
+    def __init__(self, inputSize=36, hiddenLayers=(128, 128, 128, 128, 64, 32, 16), maxIter=1000,
+                 stepSize=0.001, tol=1e-4, seed=1234, featuresCol="features", labelCol="label", keyCol="id",
+                 minorityClass=1):
+        super().__init__(inputSize, hiddenLayers, maxIter, stepSize, tol, seed, featuresCol, labelCol)
+        self._set(keyCol=keyCol, minorityClass=minorityClass)
+
+    def _training_rows(self, df: DataFrame) -> DataFrame:
+        return self._rebalanced(df)
 
 
 class BalancedForest(Estimator, HasFeaturesCol, HasLabelCol, HasSeed, _HasRebalance, DefaultParamsReadable, DefaultParamsWritable):
@@ -240,24 +261,35 @@ def cross_validate(
     """Mean validation metric per parameter map over pre-assigned folds, and
     the best map refitted on all rows (ties go to the earliest map).
 
-    Every (fold, map) fit is an independent Spark job sequence; up to
-    ``parallelism`` of them run at once from driver threads, so small fits
-    share the cluster instead of queueing.
+    Every fit is an independent Spark job sequence; up to ``parallelism`` of them
+    run at once from driver threads, so small fits share the cluster instead of
+    queueing. Maps that differ only in ``maxIter`` share a fit that ends before
+    the least of their limits: a higher one would not change it.
     """
     data = spread(data).persist()
-    tasks = [(i, j) for i in range(folds) for j in range(len(grid))]
-
-    def run(task: tuple[int, int]) -> float:
-        i, j = task
+    alike: dict[str, list[int]] = {}
+    limits = [next((v for p, v in m.items() if p.name == "maxIter"), 0) for m in grid]
+    for j in sorted(range(len(grid)), key=limits.__getitem__):
+        alike.setdefault(repr(sorted((p.name, v) for p, v in grid[j].items() if p.name != "maxIter")), []).append(j)
+    tasks = [(i, maps) for i in range(folds) for maps in alike.values()]
+
+    def run(task: tuple[int, list[int]]) -> dict[tuple[int, int], float]:
+        i, maps = task
         train = data.where(F.col(fold_col) != i)
         valid = data.where(F.col(fold_col) == i)
-        model = pipeline.fit(train, grid[j])
-        return evaluator.evaluate(model.transform(valid))
+        scores, ended = {}, False
+        for j in maps:
+            if not ended:
+                model = pipeline.fit(train, grid[j])
+                score = evaluator.evaluate(model.transform(valid))
+                ended = getattr(model.stages[-1], "iterations", math.inf) < limits[j]
+            scores[i, j] = score
+        return scores
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        scores = list(pool.map(inheritable_thread_target(data.sparkSession)(run), tasks))
-    by_map = [[s for (i, j), s in zip(tasks, scores) if j == m] for m in range(len(grid))]
-    means = [sum(v) / len(v) for v in by_map]
+        found = list(pool.map(inheritable_thread_target(data.sparkSession)(run), tasks))
+    scores = {at: score for part in found for at, score in part.items()}
+    means = [sum(scores[i, m] for i in range(folds)) / folds for m in range(len(grid))]
     best = max(range(len(means)), key=lambda m: (means[m], -m))
     best_model = pipeline.fit(data, grid[best])
     data.unpersist()

@@ -12,6 +12,8 @@ from tapline.llm.queries import bpe_ranks, documents
 
 # Calibrated probability below which a document has no clear language.
 CLEAR = 0.5
+# Texts that encoder and decoder get at once.
+TEXTS = 512
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,10 +49,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text.
     Ids are stored first, so that no core holds an encoder and a decoder at once."""
-    encoded = store(byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), bpe_ranks()), "token-ids")
+    encoded = store(byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), bpe_ranks()), "token-ids", TEXTS)
     decoded = byte_bpe.decode_tokens(encoded, bpe_ranks(), forget_encoder=True)
     exact = F.col("decoded_text") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", exact.alias("exact"))
+    return store(decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", exact.alias("exact")), "checked-tokens", TEXTS)
 
 
 STAGES = [

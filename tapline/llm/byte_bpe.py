@@ -31,8 +31,9 @@ PIECES = regex.compile(
 DOUBLE = [c + " " for c in map(chr, range(0x3001)) if regex.match(f"[{SPACE}]", c)]
 PUNCTUATION = string.punctuation
 # Words and states that a worker keeps. What comes first is what is frequent, so
-# later ones are worked out each time and nothing is thrown away.
-CACHED = 300_000
+# later ones are worked out each time and nothing is thrown away. More words than
+# these save hardly any time, since the states make encoding them cheap.
+CACHED = 50_000
 STATES = 120_000
 
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 import corpus_pipeline
 from helpers import sf_dir
+from tapline.llm import byte_bpe
 
 
 def test_every_stage_runs(spark):
@@ -19,3 +24,20 @@ def test_texts_cut_down_to_white_space_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     left = corpus_pipeline.without_repeated_passages(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text) for r in left) == [(1, passage), (3, None)]
+
+
+def test_encoder_and_decoder_get_few_texts_at_once(spark, monkeypatch):
+    """Long texts would otherwise fill an executor's memory."""
+
+    def counted(df, *names):
+        def run(batches):
+            for b in batches:
+                yield pa.RecordBatch.from_arrays([*b.columns, *[pa.array([b.num_rows] * b.num_rows, pa.int64())] * len(names)], names=[*b.schema.names, *names])
+
+        return df.mapInArrow(run, T.StructType([*df.schema.fields, *[T.StructField(n, T.LongType()) for n in names]]))
+
+    monkeypatch.setattr(byte_bpe, "encode_texts", lambda docs, ranks: counted(docs, "n_tokens"))
+    monkeypatch.setattr(byte_bpe, "decode_tokens", lambda docs, ranks, forget_encoder: counted(docs, "token_ids").withColumn("decoded_text", F.col("text")))
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), *[F.lit("x").alias(c) for c in ("lang", "source", "text")]).coalesce(1)
+    seen = corpus_pipeline.tokens(spark, docs, "").agg(F.count("*"), F.max("n_tokens"), F.max("token_ids")).first()
+    assert tuple(seen) == (3000, corpus_pipeline.TEXTS, corpus_pipeline.TEXTS)

@@ -78,6 +78,15 @@ def test_block_search_rates_every_size(spark, table):
     assert scored.where("probability < 0 or probability > 1 or prediction not in (0, 1)").count() == 0
 
 
+def test_small_block_forests_fit_on_one_partition(table, monkeypatch):
+    """Each partition adds up split statistics of its own for nearly every node."""
+    fit, seen = RandomForestClassifier.fit, []
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    MO.forest_size_search(table, FEATURES, FEATURES, [2, 4], folds=3, max_depth=2)
+    *blocks, _ = seen
+    assert blocks == [1] * 6
+
+
 def test_perceptron_pipeline_round_trip(spark, table, scratch):
     clf = MO.BalancedPerceptron(inputSize=3, hiddenLayers=(4,), maxIter=30, seed=7)
     model = MO.perceptron_pipeline(FEATURES, clf).fit(table.drop("fold"))

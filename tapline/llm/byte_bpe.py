@@ -31,9 +31,9 @@ PIECES = regex.compile(
 DOUBLE = [c + " " for c in map(chr, range(0x3001)) if regex.match(f"[{SPACE}]", c)]
 PUNCTUATION = string.punctuation
 # Words and states that a worker keeps. What comes first is what is frequent, so
-# later ones are worked out each time and nothing is thrown away. More words than
-# these save hardly any time, since the states make encoding them cheap.
-CACHED = 50_000
+# later ones are worked out each time and nothing is thrown away.
+CACHED = 120_000
+ENDS = 5_000
 STATES = 120_000
 
 
@@ -59,22 +59,20 @@ class Words(dict):
         self.transducer = transducer
         self.ends: dict[str, bytes] = {"": b""}
 
-    def encode(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         """Letters and any punctuation after them are one piece each, which saves
-        most words the search for pieces."""
+        most words the search for pieces. Letters are kept without the punctuation,
+        so that they are worked out once, whatever follows them."""
         letters = word.rstrip(PUNCTUATION)
-        if not letters.isalpha():
-            return self.transducer.encode_pieces(" " + word)
-        end = word[len(letters) :]
-        if end not in self.ends:
-            ids = self.transducer.encode_piece(end)
-            if len(self.ends) >= CACHED // 10:
-                return self.transducer.encode_piece(" " + letters) + ids
-            self.ends[end] = ids
-        return self.transducer.encode_piece(" " + letters) + self.ends[end]
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        if letters != word and letters.isalpha():
+            end = word[len(letters) :]
+            ids = self.ends.get(end)
+            if ids is None:
+                ids = self.transducer.encode_piece(end)
+                if len(self.ends) < ENDS:
+                    self.ends[end] = ids
+            return self[letters] + ids
+        ids = self.transducer.encode_piece(" " + word) if letters.isalpha() else self.transducer.encode_pieces(" " + word)
         if len(word) <= 64 and len(self) < CACHED:
             self[word] = ids
         return ids

@@ -192,6 +192,13 @@ def test_tokens_equal_the_reference_encoder():
         assert "".join(byte_bpe.decode_ids(own.tokens, ids, at_once=3)) == text
 
 
+def test_letters_are_kept_once_whatever_follows_them():
+    lines = byte_bpe.rank_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    own = byte_bpe.Transducer(byte_bpe.read_ranks(lines))
+    ids = own.encode("a stone, stone. stone! 1,5")
+    assert b"".join(own.tokens[i] for i in array("I", ids)) == b"a stone, stone. stone! 1,5" and set(own.words) == {"stone", "1,5"}
+
+
 def test_token_columns_round_trip(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, path), path).collect()

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 
 STATE = 16
 WIDTH = 32
@@ -36,6 +39,21 @@ def tail_symbol(word: bytes) -> int:
     return HEAD + crc32(word[-2:]) % TAIL
 
 
+@cache
+def ending_symbols() -> np.ndarray:
+    """The symbols of all words of two bytes or more by their last two, then of those
+    of a single byte."""
+    return np.array([tail_symbol(bytes(e)) for e in [*product(range(256), repeat=2), *zip(range(256))]], np.int32)
+
+
+def tail_symbols(words: pa.BinaryArray) -> np.ndarray:
+    """``tail_symbol`` of each word; none is empty."""
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2], np.uint8)
+    last, before = data[ends[1:] - 1].astype(np.int32), data[np.maximum(ends[1:] - 2, 0)].astype(np.int32)
+    return ending_symbols()[np.where(np.diff(ends) > 1, before, 256) * 256 + last]
+
+
 def unpack(flat: np.ndarray) -> Weights:
     """The weights as views of one flat array of 32-bit floats."""
     ends = np.cumsum([np.prod(s) for s in SHAPES.values()])

@@ -11,10 +11,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +55,7 @@ class Vocabulary:
 
     def __init__(self, words: list[bytes], counts: np.ndarray, tail: np.ndarray, total: int, distinct: int):
         self.index = {w: i for i, w in enumerate(words)}
+        self.known = pa.array(words, pa.binary())
         self.log_counts = np.append(np.log10(counts + 1.0), 0.0)
         self.symbols = np.array([i if i < network.HEAD else network.tail_symbol(w) for i, w in enumerate(words)] + [0], np.int32)
         self.tail = np.log10(tail.sum(axis=1) + 1.0)  # of each class of rare words: its count plus its distinct words
@@ -62,35 +63,37 @@ class Vocabulary:
         self.symbol_counts = np.concatenate([np.zeros(network.HEAD), tail[:, 0]])
         self.symbol_counts[: min(len(counts), network.HEAD)] = counts[: network.HEAD]
 
-    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Indices of the tokens of a text (the last index if not among the known
-        words), their symbols, and the words that are not known."""
-        words = [*words_of(text), END]
+    def read(self, texts: pa.StringArray) -> tuple[list[np.ndarray], list[np.ndarray], pa.ListArray]:
+        """For each text, the indices of its tokens (the last index if not among the
+        known words), their symbols, and the words that are not known."""
+        tokens, ends = tokens_of(texts)
         none = len(self.index)
-        at = np.fromiter(map(self.index.get, words, repeat(none)), np.int32, len(words))
+        at = pc.index_in(tokens, value_set=self.known).fill_null(none).to_numpy()
         symbols, other = self.symbols[at], np.flatnonzero(at == none)
-        rare = [words[i] for i in other]
-        symbols[other] = [network.tail_symbol(w) for w in rare]
-        return at, symbols, rare
+        rare = tokens.take(pa.array(other))
+        if len(rare):
+            symbols[other] = network.tail_symbols(rare)
+        rare_ends = np.searchsorted(other, np.append(0, ends)).astype(np.int32)
+        return np.split(at, ends[:-1]), np.split(symbols, ends[:-1]), pa.ListArray.from_arrays(pa.array(rare_ends), rare)
 
 
-class Symbols(dict):
-    """The network's symbols of words, kept for words met before."""
+def tokens_of(texts: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words of all texts with A-Z in lower case, each text followed by its end
+    mark, and the places at which the texts end. Null texts have no words."""
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    words = parts.flatten().cast(pa.binary())
+    # White space around a text leaves empty parts.
+    full = pc.binary_length(words).to_numpy() > 0
+    text = np.repeat(np.arange(len(texts)), parts.value_lengths().to_numpy())[full]
+    ends = np.cumsum(np.bincount(text, minlength=len(texts)) + 1)
+    order = np.full(len(text) + len(texts), len(words))
+    order[np.arange(len(text)) + text] = np.flatnonzero(full)
+    return pa.concat_arrays([words, pa.array([END], pa.binary())]).take(pa.array(order)), ends
 
-    def __init__(self, frequent: list[bytes]):
-        self.frequent = {w: i for i, w in enumerate(frequent)}
-        super().__init__(self.frequent)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 200_000:
-            self.clear()
-            self.update(self.frequent)
-        self[word] = symbol = network.tail_symbol(word)
-        return symbol
-
-    def read(self, text: str | None) -> np.ndarray:
-        words = [*words_of(text), END]
-        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+def few(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts, whose words are read at once."""
+    return (batch.slice(at, 1024) for at in range(0, batch.num_rows, 1024))
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
@@ -116,11 +119,14 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
 def read_chunks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[list[np.ndarray]]:
     """The symbols of the texts, in lists of about ``CHUNK`` tokens."""
-    symbols, texts, size = Symbols(list(islice(vocabulary.index, network.HEAD))), [], 0
-    for batch in batches:
-        for text in batch.column(0):
-            texts.append(symbols.read(text.as_py()))
-            size += len(texts[-1])
+    frequent, texts, size = vocabulary.known[: network.HEAD], [], 0
+    for part in (p for batch in batches for p in few(batch)):
+        tokens, ends = tokens_of(part.column(0))
+        symbols = pc.index_in(tokens, value_set=frequent).fill_null(-1).to_numpy()
+        symbols = np.where(symbols < 0, network.tail_symbols(tokens), symbols)
+        for text in np.split(symbols, ends[:-1]):
+            texts.append(text)
+            size += len(text)
             if size >= CHUNK:
                 yield texts
                 texts, size = [], 0
@@ -182,29 +188,31 @@ def score_texts(docs: DataFrame, training: Column, share: float = 1.0) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary.value
 
-        def out(rows, texts):
+        def out(rows, texts, rare):
             logp = network.score(weights, [t[1] for t in texts]) / math.log(10)
             made = []
-            for (at, symbols, rare), model in zip(texts, logp, strict=True):
+            for (at, symbols), model in zip(texts, logp, strict=True):
                 log_counts, tail = v.log_counts[at], symbols >= network.HEAD
                 within = log_counts[tail].sum() - v.tail[symbols[tail] - network.HEAD].sum()
-                made.append((len(at), len(at) - len(rare), log_counts.sum(), model + within, rare))
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-            arrays = [pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)]
+                made.append((len(at), np.count_nonzero(at < len(v.index)), log_counts.sum(), model + within))
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
+            arrays = [pa.concat_arrays([r.column(i) for r in rows]) for i in (0, 1)]
             arrays += [pa.array(c, k) for c, k in zip(zip(*made), kinds, strict=True)]
-            return pa.RecordBatch.from_arrays(arrays, names=["doc_id", "row", "n_tokens", "n_known", "counted", "modelled", "rare"])
-
-        rows, texts, size = [], [], 0
-        for batch in batches:
-            for doc_id, row, text in zip(*batch.columns, strict=True):
-                rows.append((doc_id.as_py(), row.as_py()))
-                texts.append(v.read(text.as_py()))
-                size += len(texts[-1][0])
-                if size > 3_000_000:
-                    yield out(rows, texts)
-                    rows, texts, size = [], [], 0
+            names = ["doc_id", "row", "n_tokens", "n_known", "counted", "modelled", "rare"]
+            return pa.RecordBatch.from_arrays([*arrays, pa.concat_arrays(rare)], names=names)
+
+        rows, texts, rare, size = [], [], [], 0
+        for part in (p for batch in batches for p in few(batch)):
+            at, symbols, unknown = v.read(part.column(2))
+            rows.append(part.select([0, 1]))
+            texts += zip(at, symbols, strict=True)
+            rare.append(unknown)
+            size += sum(map(len, at))
+            if size > 3_000_000:
+                yield out(rows, texts, rare)
+                rows, texts, rare, size = [], [], [], 0
         if rows:
-            yield out(rows, texts)
+            yield out(rows, texts, rare)
 
     numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), "text")
     scored = store(numbered.mapInArrow(run, schema), "text-scores")

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tapline.llm import byte_bpe, circulant_minhash, exact_dedup, gated_network, language_id, language_model, line_dedup, mixing, personal_data, quality, set_join, similar_sets, vector_search
-from tapline.llm.common import word_count
+from tapline.llm.common import word_count, words_of
 from tapline.llm.components import components
 
 DOCS = "doc_id long, text string, source string, lang string, kept string"
@@ -303,6 +303,14 @@ def test_training_reads_bounded_chunks(monkeypatch):
     assert gated_network.score(gated_network.train_chunks(start, iter(chunks)), texts).sum() > gated_network.score(start, texts).sum()
 
 
+def test_tokens_of_odd_texts_and_their_symbols():
+    texts = [" a  B\x0bc\x1cd \n", "", None, "\u00c9 X\x85y\x00 z", "\t"]
+    tokens, ends = language_model.tokens_of(pa.array(["left out", *texts])[1:])
+    expected = [[*words_of(t), language_model.END] for t in texts]
+    assert tokens.to_pylist() == sum(expected, []) and ends.tolist() == np.cumsum([len(t) for t in expected]).tolist()
+    assert gated_network.tail_symbols(tokens).tolist() == [gated_network.tail_symbol(w) for w in tokens.to_pylist()]
+
+
 def test_network_gradient():
     """A small step along the gradient raises the likelihood of what was read."""
     texts = [np.array([1, 2, 3, 2, 1, 1030, 0], np.int32), np.array([2, 2, 0], np.int32)] * 20

@@ -3,11 +3,13 @@ source mix and token ids. Each stage reads what the one before has written."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.llm import byte_bpe, language_id, line_dedup, mixing, set_join
-from tapline.llm.common import store, word_count
+from tapline.llm.common import store, store_result, word_count
 from tapline.llm.queries import bpe_ranks, documents
 
 # Calibrated probability below which a document has no clear language.
@@ -65,8 +67,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of a folder, each written before the next."""
+    """All stages over the documents of a folder, each written before the next. What
+    a stage has stored for itself is deleted at its end."""
     docs = documents(spark, data_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = store_result(partial(stage, spark, docs, data_dir), name.replace(" ", "-"))
     return docs

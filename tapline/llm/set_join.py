@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapline.llm.common import store_result
 from tapline.llm.similar_sets import mixed, similar_texts
 
 # Upper end of a size band over its lower end.
@@ -81,8 +82,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each class of near duplicates: the one with the
     smallest doc_id. Of rows repeated with the same doc_id and text one stays."""
-    keys = near_duplicates(docs, n, percent).where("stays").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    joined = keyed.join(keys, keyed["doc_id"].eqNullSafe(keys["_id"]) & (keyed["_key"] == keys["_key"])).drop(keys["_key"])
-    first = F.row_number().over(Window.partitionBy("doc_id", "_key").orderBy("doc_id", "_key"))
+    # Without nulls, so that whole texts are dealt out only once, for the join and the window.
+    key = {"_id": F.coalesce("doc_id", F.lit(0)), "_none": F.col("doc_id").isNull()}
+    stay = lambda: near_duplicates(docs, n, percent).where("stays").withColumns(key).select(*key, F.col("text_key").alias("_key")).distinct()
+    keys = store_result(stay, "texts-that-stay")
+    columns = [*key, "_key"]
+    joined = docs.withColumns(key | {"_key": F.xxhash64("text")}).join(keys, columns)
+    first = F.row_number().over(Window.partitionBy(*columns).orderBy(*columns))
     return joined.withColumn("_first", first).where("_first = 1").select(*docs.columns)

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tapline.llm import byte_bpe, circulant_minhash, exact_dedup, gated_network, language_id, language_model, line_dedup, mixing, personal_data, quality, set_join, similar_sets, vector_search
-from tapline.llm.common import word_count, words_of
+from tapline.llm.common import store, store_result, word_count, words_of
 from tapline.llm.components import components
 
 DOCS = "doc_id long, text string, source string, lang string, kept string"
@@ -199,6 +199,21 @@ def test_letters_are_kept_once_whatever_follows_them():
     assert b"".join(own.tokens[i] for i in array("I", ids)) == b"a stone, stone. stone! 1,5" and set(own.words) == {"stone", "1,5"}
 
 
+def test_only_the_result_stays_on_disk(spark, docs):
+    """Tables stored on the way to a result are deleted, those stored before it are not."""
+    folders = lambda table: {os.path.dirname(f.removeprefix("file://")) for f in table.inputFiles()}
+    before, made = store(docs, "before"), set()
+
+    def passing(table, name):
+        table = store(table, name)
+        made.update(folders(table))
+        return table
+
+    result = store_result(lambda: passing(passing(before, "first").where("doc_id > 5"), "second").where("doc_id > 100"), "result")
+    assert len(made) == 2 and not any(map(os.path.exists, made)) and all(map(os.path.exists, folders(before) | folders(result)))
+    assert result.count() == docs.where("doc_id > 100").count()
+
+
 def test_token_columns_round_trip(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, path), path).collect()

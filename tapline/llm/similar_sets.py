@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapline.llm.common import store, words_of
+from tapline.llm.common import discard, store, words_of
 from tapline.llm.components import components
 
 # Sketches of a bucket that are compared in one group, and members of the sets of a
@@ -265,11 +265,14 @@ def similar_texts(docs: DataFrame, n: int, percent: int, sign: Sign, sketch: Ske
     members = store(members_of(texts.join(wanted.hint("shuffle_hash"), "text_key", "left_semi"), n, sketch), "set-members")
 
     possible = store(possible_links(buckets, members, alike), "possible-links")
+    # Signatures take more room than anything else, and links are decided without them.
+    sets = store(rows.drop("signatures"), "sets")
+    discard(rows, buckets)
     linked = possible.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     clusters = linked.join(components(possible), "node", "left").select("node", F.coalesce("root", "node").alias("cluster"))
     roots = components(similar_links(clusters, members, percent))
 
-    nodes = rows.select("node", "doc_id", "text_key", "n_shingles").join(roots, "node", "left")
+    nodes = sets.select("node", "doc_id", "text_key", "n_shingles").join(roots, "node", "left")
     # Without n-grams a row is a class of its own.
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     nodes = nodes.withColumn("root", F.coalesce("root", "node"))

@@ -214,6 +214,14 @@ def test_only_the_result_stays_on_disk(spark, docs):
     assert result.count() == docs.where("doc_id > 100").count()
 
 
+def test_signatures_are_deleted_once_candidates_are_known(spark, docs, monkeypatch):
+    gone = []
+    discard = similar_sets.discard
+    monkeypatch.setattr(similar_sets, "discard", lambda *tables: gone.extend(t.inputFiles()[0] for t in tables) or discard(*tables))
+    assert set_join.near_duplicates(docs, n=3, percent=80).count() == docs.count()
+    assert len(gone) == 2 and not any(os.path.exists(f.removeprefix("file://")) for f in gone)
+
+
 def test_token_columns_round_trip(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, path), path).collect()

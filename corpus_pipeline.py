@@ -30,7 +30,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages found earlier. Those that only repeat others go."""
     # Stored first: a filter on the new text would otherwise make it once more.
-    cut = store(line_dedup.remove_repeated_passages(docs), "cut-texts")
+    cut = store_result(lambda: line_dedup.remove_repeated_passages(docs), "cut-texts")
     changed = F.size("removed_lines") > 0
     n_chars = F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
     return cut.where(~changed | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).select(*docs.columns)

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.llm.common import store_result
-from tapline.llm.similar_sets import mixed, similar_texts
+from tapline.llm.similar_sets import Alike, mixed, similar_texts
 
 # Upper end of a size band over its lower end.
 BAND = 1.5
-# Bits of the sketches by which unlike sets are told apart.
-SKETCH = 1024
+# Fewest and most bits of the sketches by which unlike sets are told apart.
+SKETCH = 1 << 10, 1 << 15
 
 
 def bands(size: int, percent: int) -> range:
@@ -60,23 +60,31 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
 
 def sketch(members: np.ndarray) -> np.ndarray:
     """Parities of the number of members per hash bucket. Two sketches never
-    differ in more bits than the sets differ in members."""
-    counts = np.bincount((mixed(members) >> np.uint64(20)).astype(np.int64) % SKETCH, minlength=SKETCH)
+    differ in more bits than the sets differ in members. Large sets get more
+    buckets, since in a few all of them would look alike."""
+    fewest, most = SKETCH
+    bits = min(most, max(fewest, 1 << len(members).bit_length()))
+    counts = np.bincount((mixed(members) >> np.uint64(20)).astype(np.int64) % bits, minlength=bits)
     return np.packbits(counts & 1).view(np.int64)
 
 
-def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The similarity class of every row of ``docs`` (doc_id, text): see
-    ``similar_texts`` for links, odd rows and the columns returned. No link is
-    missed: similar sets always share a signature, and sketches only rule out
-    what cannot be similar."""
+def alike_by_sketch(percent: int) -> Alike:
+    """Rules out sets whose sketches or sizes differ too much for ``percent``."""
 
     def alike(bits: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         apart = np.bitwise_count(others ^ bits).sum(axis=1, dtype=np.int64)
         fits = 100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)
         return fits & ((100 + percent) * apart <= (100 - percent) * (size + sizes))
 
-    return similar_texts(docs, n, percent, lambda members: signatures(members, percent), sketch, alike)
+    return alike
+
+
+def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """The similarity class of every row of ``docs`` (doc_id, text): see
+    ``similar_texts`` for links, odd rows and the columns returned. No link is
+    missed: similar sets always share a signature, and sketches only rule out
+    what cannot be similar."""
+    return similar_texts(docs, n, percent, lambda members: signatures(members, percent), sketch, alike_by_sketch(percent))
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

@@ -196,12 +196,21 @@ def dealt(rows: DataFrame, blocks: str, *key: str) -> DataFrame:
     return placed.withColumn("group", F.xxhash64(*key, F.least("_mine", "_other"), F.greatest("_mine", "_other")))
 
 
+def level(sketches: pa.ListArray) -> np.ndarray:
+    """Sketches as rows as long as the shortest. Longer ones are that long times a
+    power of two, and their parts are put together by exclusive or: parities of
+    hash buckets become those of fewer, wider ones."""
+    lengths = sketches.value_lengths().to_numpy()
+    parts = sketches.flatten().to_numpy().view(np.uint64).reshape(-1, lengths.min())
+    return np.bitwise_xor.reduceat(parts, np.cumsum([0, *lengths[:-1]]) // lengths.min(), axis=0)
+
+
 def possible_links(buckets: DataFrame, members: DataFrame, alike: Alike) -> DataFrame:
     """Links (a, b) that connect all sets of a bucket that may be similar."""
 
     def near_in(group: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
         sizes = group["size"].to_numpy()
-        bits = group["sketch"].chunk(0).flatten().to_numpy().view(np.uint64).reshape(len(sizes), -1)
+        bits = level(group["sketch"].chunk(0))
         return lambda x, others: alike(bits[x], sizes[x], bits[others], sizes[others])
 
     # Alike sets share many signatures. Of buckets with the same sets one is enough.

@@ -119,6 +119,17 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, join, n, percent, m
     assert sorted(r.doc_id for r in left) == sorted({x if s else i for (i, _), s, x in zip(rows, sets, label, strict=True)})
 
 
+def test_sketches_tell_large_sets_apart():
+    """Also when one set is so much larger that its sketch is longer."""
+    rng = np.random.default_rng(3)
+    draw = lambda n: np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
+    first = draw(8000)
+    sets = [first, draw(8000), draw(9500), np.concatenate([first[300:], draw(900)])]
+    bits = similar_sets.level(pa.array(map(set_join.sketch, sets), pa.list_(pa.int64())))
+    alike = set_join.alike_by_sketch(80)(bits[0], len(first), bits, np.array(list(map(len, sets))))
+    assert alike.tolist() == [True, False, False, True]
+
+
 def test_repeated_passages_go_but_every_line_survives(spark):
     passage = "first shared line\nsecond shared line\nthird shared line\nfourth shared line"
     rows = [(1, f"own a\n{passage}"), (2, f"{passage}\nown b"), (3, "first shared line\nsecond shared line"), (4, None), (5, "")]

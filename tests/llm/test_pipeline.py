@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,7 @@ from pyspark.sql import types as T
 import corpus_pipeline
 from helpers import sf_dir
 from tapline.llm import byte_bpe
+from tapline.sources.store import shared_folder
 
 
 def test_every_stage_runs(spark):
@@ -26,6 +29,14 @@ def test_texts_cut_down_to_white_space_go(spark):
     assert sorted((r.doc_id, r.text) for r in left) == [(1, passage), (3, None)]
 
 
+def test_windows_of_passages_are_deleted_before_the_next_stage(spark):
+    stored = lambda: {p.name for p in Path(shared_folder(spark).removeprefix("file:")).glob("tapline/llm/*")}
+    docs = spark.createDataFrame([(1, "a\nb\nc", 5)], "doc_id long, text string, n_chars long")
+    before = stored()
+    corpus_pipeline.without_repeated_passages(spark, docs, "")
+    assert [name.rpartition("-")[0] for name in stored() - before] == ["cut-texts"]
+
+
 def test_encoder_and_decoder_get_few_texts_at_once(spark, monkeypatch):
     """Long texts would otherwise fill an executor's memory."""
 
